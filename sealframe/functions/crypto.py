@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MODE = F.lit("GCM")
-_PAD = F.lit("DEFAULT")
-_RANDOM_IV = F.lit(b"")
+
+def _mode() -> Column:
+    return F.lit("GCM")
+
+
+def _pad() -> Column:
+    return F.lit("DEFAULT")
+
+
+def _random_iv() -> Column:
+    return F.lit(b"")
 
 
 def _bin(c: Column | str) -> Column:
@@ -22,17 +30,17 @@ def _bin(c: Column | str) -> Column:
 
 def seal(value: Column, key: Column, aad: Column) -> Column:
     """Encrypt and authenticate ``value`` (binary or string) under ``key``."""
-    return F.aes_encrypt(_bin(value), key, _MODE, _PAD, _RANDOM_IV, _bin(aad))
+    return F.aes_encrypt(_bin(value), key, _mode(), _pad(), _random_iv(), _bin(aad))
 
 
 def open_sealed(ct: Column, key: Column, aad: Column) -> Column:
     """Decrypt; a wrong key, AAD or a flipped byte fails the query."""
-    return F.aes_decrypt(ct, key, _MODE, _PAD, _bin(aad))
+    return F.aes_decrypt(ct, key, _mode(), _pad(), _bin(aad))
 
 
 def try_open(ct: Column, key: Column, aad: Column) -> Column:
     """Decrypt; NULL where the tag does not verify."""
-    return F.try_aes_decrypt(ct, key, _MODE, _PAD, _bin(aad))
+    return F.try_aes_decrypt(ct, key, _mode(), _pad(), _bin(aad))
 
 
 def b64(c: Column) -> Column:

@@ -66,6 +66,20 @@ class Keyring:
         ring._rows = None
         return ring
 
+    @staticmethod
+    def generated(spark, names: list[str]) -> "Keyring":
+        """Fresh random 256-bit keys for principals of one session (never written out)."""
+        import os
+
+        rows = [(n, bytearray(os.urandom(32))) for n in names]
+        return Keyring(spark.createDataFrame(rows, "owner string, sym_key binary"))
+
+    def union(self, other: "Keyring") -> "Keyring":
+        ring = Keyring.__new__(Keyring)
+        ring.df = self.df.unionByName(other.df)
+        ring._rows = None
+        return ring
+
     def renamed(self, mapping: dict[str, str]) -> "Keyring":
         """A keyring whose entries are the keys of other owners: new name -> source owner."""
         spark = self.df.sparkSession

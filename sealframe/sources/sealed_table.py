@@ -134,27 +134,41 @@ def _unpacker(schema_json: str, columns: list[str] | None, with_position: bool,
 # ---------------------------------------------------------------- writing
 
 def write_sealed(df: DataFrame, ring: Keyring, path: str, *, owner: str | None = None,
-                 owner_col: str | None = None, padding_col: str | None = None,
-                 block_bytes: int = BLOCK_BYTES, mode: str = "overwrite") -> dict:
-    """Seal ``df`` at ``path`` under the key of ``owner``, or of each row's ``owner_col``.
-
-    Rows of owners without a usable key are refused.  Returns a summary with the
-    table id and the rows sealed per owner.  An empty input still gives a valid
-    table for a named ``owner``.
+                 owner_col: str | None = None, recipients: list[str] | None = None,
+                 padding_col: str | None = None, block_bytes: int = BLOCK_BYTES,
+                 mode: str = "overwrite") -> dict:
+    """Seal ``df`` at ``path``.
+
+    Keys: the one of ``owner``; or each row's ``owner_col`` (one sub-table per
+    owner); or, with ``recipients``, one full copy per recipient, packed once and
+    encrypted under every recipient's key.  Owners without a usable key are
+    refused.  Returns the table id and rows sealed per owner.  An empty input
+    still gives a valid table for a named ``owner`` or ``recipients``.
     """
-    if (owner is None) == (owner_col is None):
-        raise ValueError("give exactly one of owner or owner_col")
-    spark = df.sparkSession
+    if sum(x is not None for x in (owner, owner_col, recipients)) != 1:
+        raise ValueError("give exactly one of owner, owner_col or recipients")
     columns = df.columns
-    schema = df.schema
     safe = [f"c{i}" for i in range(len(columns))]
-    owner_expr = F.lit(owner) if owner is not None else F.col(f"`{owner_col}`").cast("string")
+    if owner_col is not None:
+        owner_expr = F.col(f"`{owner_col}`").cast("string")
+    else:
+        owner_expr = F.lit(owner if owner is not None else "")
+    named = [owner] if owner is not None else (list(recipients) if recipients is not None else None)
+    if named is not None:
+        ring.require(named)
     # positional names keep names such as ``MCP.1`` away from name resolution
     tagged = df.select(*[F.col(f"`{c}`").alias(s) for c, s in zip(columns, safe)], owner_expr.alias(OWNER))
-    table_id = uuid.uuid4().hex
-    if owner is not None:
-        ring.require([owner])
     blocks = tagged.mapInArrow(_packer(safe, columns, block_bytes), BLOCK_SCHEMA)
+    if recipients is not None:
+        blocks = blocks.withColumn(OWNER, F.explode(F.array(*[F.lit(r) for r in recipients])))
+    return seal_blocks(blocks, ring, path, df.schema, padding_col, named, mode)
+
+
+def seal_blocks(blocks: DataFrame, ring: Keyring, path: str, schema: T.StructType,
+                padding_col: str | None, named: list[str] | None, mode: str = "overwrite") -> dict:
+    """Encrypt packed blocks (``_owner, block_id, n_rows, payload``) and write data, then manifest."""
+    spark = blocks.sparkSession
+    table_id = uuid.uuid4().hex
     keyed = ring.attach(blocks, OWNER, how="left")
     aad = F.concat_ws(":", F.lit(table_id), F.col(OWNER), F.col("block_id"), F.col("n_rows"))
     # a keyless owner's block meets raise_error instead of being written in clear
@@ -163,17 +177,34 @@ def write_sealed(df: DataFrame, ring: Keyring, path: str, *, owner: str | None =
                 ).otherwise(seal(F.col("payload"), F.col("_key"), aad))
     (keyed.select(OWNER, "block_id", "n_rows", ct.alias("ct"))
      .write.mode(mode).partitionBy(OWNER).parquet(f"{path}/data"))
-    return _write_manifest(spark, ring, path, table_id, schema, padding_col, owner)
+    return _write_manifest(spark, ring, path, table_id, schema, padding_col, named)
+
+
+def rekey(spark: SparkSession, ring: Keyring, src: str, dst: str, recipients: list[str],
+          owners: list[str] | None = None) -> dict:
+    """Re-encrypt a sealed table for each recipient without unpacking its rows.
+
+    The source is verified against its manifest and opened with its owner's key;
+    every block is then sealed under each recipient's key in a new table.
+    """
+    headers = read_manifest(spark, ring, src, owners)
+    verify_blocks(spark, ring, src, headers)
+    schema = T.StructType.fromJson(json.loads(next(iter(headers.values()))["schema"]))
+    padding = next(iter(headers.values())).get("padding")
+    ring.require(recipients)
+    blocks = open_blocks(spark, ring, src, headers).withColumn(
+        OWNER, F.explode(F.array(*[F.lit(r) for r in recipients])))
+    return seal_blocks(blocks, ring, dst, schema, padding, list(recipients))
 
 
 def _write_manifest(spark: SparkSession, ring: Keyring, path: str, table_id: str,
-                    schema: T.StructType, padding_col: str | None, owner: str | None) -> dict:
+                    schema: T.StructType, padding_col: str | None, named: list[str] | None) -> dict:
     stored = spark.read.parquet(f"{path}/data").select(OWNER, "block_id", "n_rows")
     parts = (stored.groupBy(OWNER, F.shiftright(F.col("block_id"), 32).cast("int").alias("part"))
              .agg(F.count(F.lit(1)).alias("blocks"), F.sum("n_rows").alias("rows")))
     totals = {r[OWNER]: int(r["rows"]) for r in parts.groupBy(OWNER).agg(F.sum("rows").alias("rows")).collect()}
-    if owner is not None:
-        totals.setdefault(owner, 0)
+    for o in named or []:
+        totals.setdefault(o, 0)
     headers = [(o, json.dumps({"version": FORMAT_VERSION, "table_id": f"{table_id}",
                                "owner": o, "schema": schema.json(), "rows": n,
                                "padding": padding_col}, sort_keys=True))
