@@ -16,22 +16,26 @@ CHUNK = 1 << 16
 BLANK_LINE = r"^[ \t\r\n]*$"
 
 
-def running_totals(df: DataFrame, group: list[str], order: str, sums: dict[str, Column] | None = None,
+def running_totals(df: DataFrame, group: list[str], order: str | list[str], sums: dict[str, Column] | None = None,
                    maxes: dict[str, Column] | None = None, chunk: int = CHUNK,
-                   prepartitioned: bool = False) -> DataFrame:
+                   prepartitioned: bool = False, chunk_expr: Column | None = None) -> DataFrame:
     """Add inclusive running sums and maxima per ``group`` in ``order`` (an integer key >= 0).
 
     ``sums``/``maxes`` map output names to column expressions.  When the caller
     already hash-partitioned ``df`` by ``group + ['_chunk']`` it passes
-    ``prepartitioned`` and must have added ``_chunk`` itself.
+    ``prepartitioned`` and must have added ``_chunk`` itself.  With several
+    ``order`` columns, ``chunk_expr`` must rise with them.
     """
     sums = sums or {}
     maxes = maxes or {}
-    d = df if prepartitioned else df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    order = [order] if isinstance(order, str) else order
+    if chunk_expr is None:
+        chunk_expr = F.floor(F.col(order[0]) / F.lit(chunk))
+    d = df if prepartitioned else df.withColumn("_chunk", chunk_expr)
     keys = group + ["_chunk"]
     if not prepartitioned:
         d = d.repartition(*keys)
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for name, c in sums.items():
         d = d.withColumn(f"__rt_v_{name}", c).withColumn(f"__rt_in_{name}", F.sum(f"__rt_v_{name}").over(w))
     for name, c in maxes.items():

@@ -90,13 +90,17 @@ def _packer(columns: list[str], names: list[str], block_bytes: int):
                 continue
             owners = batch.column(OWNER)
             data = batch.select(columns).rename_columns(names)
-            for owner in pa.compute.unique(owners).to_pylist():
-                piece = data.filter(pa.compute.equal(owners, owner)) if len(
-                    pa.compute.unique(owners)) > 1 else data
-                pending.setdefault(owner, []).append(piece)
-                size[owner] = size.get(owner, 0) + piece.nbytes
-                if size[owner] >= block_bytes:
-                    yield from flush(owner)
+            distinct = pa.compute.unique(owners).to_pylist()
+            for owner in distinct:
+                piece = data.filter(pa.compute.equal(owners, owner)) if len(distinct) > 1 else data
+                # slice so that no block grows far beyond the target size
+                step = max(1, int(block_bytes * piece.num_rows / max(piece.nbytes, 1)))
+                for start in range(0, piece.num_rows, step):
+                    sl = piece.slice(start, step)
+                    pending.setdefault(owner, []).append(sl)
+                    size[owner] = size.get(owner, 0) + sl.nbytes
+                    if size[owner] >= block_bytes:
+                        yield from flush(owner)
         for owner in list(pending):
             yield from flush(owner)
 
