@@ -1,10 +1,18 @@
-"""Linear base learner boosted with parallel coordinate (shotgun-style) updates.
+"""Linear base learner boosted by cyclic coordinate descent.
 
-Each round makes two passes: the bias moves by ``-eta G/H`` over all rows,
-then every feature weight moves at once by ``-eta (G_j + λ w_j)/(H_j + λ)``
-with ``G_j = Σ g x_j`` and ``H_j = Σ h x_j²`` summed per feature from each
-task's partials.  Absent features count as 0.  Importance and tree dumps are
-undefined for this model.
+Each round starts from the current margins: every task computes the logistic
+gradients ``g`` and hessians ``h`` of its rows and sums, per feature pair, the
+second-order statistics ``Σ g x_j``, ``Σ h x_j`` and ``Σ h x_j x_k`` (absent
+features count as 0).  These sums are merged by ``groupBy().sum()`` and are the
+only data that reach the driver: ``(width + 1)²`` numbers per round, however
+many rows there are.
+
+On the driver the round then walks the coordinates in order over that fixed
+quadratic model: first the bias moves by ``-eta G/H``, then each feature weight
+moves by ``-eta (G_j + λ w_j)/(H_j + λ)``, where ``G_j`` already includes the
+effect of every earlier step of the round (``G_j += Σ_k H_jk Δw_k``).  A
+coordinate whose hessian sum is below 1e-5 is left as it is.  Importance and
+tree dumps are undefined for this model.
 """
 
 from __future__ import annotations
@@ -16,61 +24,111 @@ from pyspark.sql import functions as F
 
 from sealframe.operators.scoring import map_column_arrays
 
-SUMS_SCHEMA = "feature int, g double, h double"
+SUMS_SCHEMA = "i int, j int, v double"
+MIN_HESS = 1e-5
+# Cross sums are a dense (width + 1)² matrix per task; wider matrices need a sparse layout.
+MAX_WIDTH = 4096
+# rows densified at a time inside a task
+ROWS_PER_CHUNK = 2048
+
 
+def _sums_fn(w: np.ndarray, bias: float, width: int, with_loss: bool):
+    """mapInArrow: per task, the round's sums as (i, j, value) rows.
+
+    Index ``width`` stands for the bias (a constant feature of 1); ``(-1, 0)``
+    carries the summed loss and ``(-1, 1)`` the row count.
+    """
 
-def _sums_fn(weights: dict[int, float], bias: float, with_loss: bool):
     def run(batches):
-        for b in batches:
-            keys, values, offsets = map_column_arrays(b.column("features"))
-            n = b.num_rows
-            rows = np.repeat(np.arange(n), np.diff(offsets))
-            w = np.array([weights.get(int(k), 0.0) for k in keys]) if len(keys) else np.zeros(0)
-            margin = np.full(n, bias)
-            np.add.at(margin, rows, w * values)
-            label = np.asarray(b.column("label").cast(pa.float32()).fill_null(0), dtype=np.float64)
-            y = (label == 1.0).astype(np.float64)
-            p = 1.0 / (1.0 + np.exp(-margin))
-            g, h = p - y, np.maximum(p * (1 - p), 1e-16)
-            feats, inv = np.unique(keys, return_inverse=True)
-            fg = np.bincount(inv, weights=g[rows] * values, minlength=len(feats))
-            fh = np.bincount(inv, weights=h[rows] * values * values, minlength=len(feats))
-            out_f = [-1] + list(feats.astype(np.int32))
-            out_g = [float(g.sum())] + list(fg)
-            out_h = [float(h.sum())] + list(fh)
-            if with_loss:
-                pc = np.clip(p, 1e-15, 1 - 1e-15)
-                out_f.append(-2)
-                out_g.append(float(-(y * np.log(pc) + (1 - y) * np.log(1 - pc)).sum()))
-                out_h.append(float(n))
-            yield pa.RecordBatch.from_arrays([pa.array(out_f, pa.int32()), pa.array(out_g), pa.array(out_h)],
-                                             ["feature", "g", "h"])
+        n_all = 0
+        loss = 0.0
+        q = np.zeros((width + 1, width + 1))
+        gx = np.zeros(width + 1)
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_PER_CHUNK):
+                b = whole.slice(start, ROWS_PER_CHUNK)
+                n = b.num_rows
+                keys, values, offsets = map_column_arrays(b.column("features"))
+                rows = np.repeat(np.arange(n), np.diff(offsets))
+                X = np.zeros((n, width + 1))
+                X[rows, keys] = values
+                X[:, width] = 1.0
+                margin = X[:, :width] @ w + bias
+                label = np.asarray(b.column("label").cast(pa.float32()).fill_null(0), dtype=np.float64)
+                y = (label == 1.0).astype(np.float64)
+                p = 1.0 / (1.0 + np.exp(-margin))
+                g, h = p - y, np.maximum(p * (1 - p), 1e-16)
+                gx += X.T @ g
+                q += (X * h[:, None]).T @ X
+                n_all += n
+                if with_loss:
+                    pc = np.clip(p, 1e-15, 1 - 1e-15)
+                    loss += float(-(y * np.log(pc) + (1 - y) * np.log(1 - pc)).sum())
+        ii, jj = np.nonzero(q)
+        out_i = [width + 1] * (width + 1) + list(ii) + [-1, -1]
+        out_j = list(range(width + 1)) + list(jj) + [0, 1]
+        out_v = list(gx) + list(q[ii, jj]) + [loss, float(n_all)]
+        yield pa.RecordBatch.from_arrays([pa.array(out_i, pa.int32()), pa.array(out_j, pa.int32()),
+                                          pa.array(out_v, pa.float64())], ["i", "j", "v"])
+
     return run
 
 
-def _sums(matrix: DataFrame, weights, bias, with_loss=False) -> dict[int, tuple[float, float]]:
-    rows = (matrix.select("label", "features").mapInArrow(_sums_fn(weights, bias, with_loss), SUMS_SCHEMA)
-            .groupBy("feature").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).collect())
-    return {int(r["feature"]): (r["g"], r["h"]) for r in rows}
+def _round_sums(matrix: DataFrame, w: np.ndarray, bias: float, width: int, with_loss: bool = False):
+    """(Σ g x, Σ h x xᵀ, logloss) over all rows for the current weights."""
+    rows = (matrix.select("label", "features").mapInArrow(_sums_fn(w, bias, width, with_loss), SUMS_SCHEMA)
+            .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())
+    gx = np.zeros(width + 1)
+    q = np.zeros((width + 1, width + 1))
+    loss, n = 0.0, 0.0
+    for r in rows:
+        i, j, v = r["i"], r["j"], r["v"]
+        if i == -1:
+            loss, n = (v, n) if j == 0 else (loss, v)
+        elif i == width + 1:
+            gx[j] = v
+        else:
+            q[i, j] = v
+    return gx, q, (loss / n if n else 0.0)
+
+
+def matrix_width(matrix: DataFrame) -> int:
+    r = matrix.agg(F.max(F.array_max(F.map_keys("features")))).collect()[0][0]
+    return int(r) + 1 if r is not None else 0
+
+
+def coordinate_round(w: np.ndarray, bias: float, gx: np.ndarray, q: np.ndarray, eta: float,
+                     reg_lambda: float) -> tuple[np.ndarray, float]:
+    """One cyclic pass over bias then features 0..width-1 on the round's quadratic model."""
+    width = len(w)
+    w = w.copy()
+    delta = np.zeros(width + 1)
+    g_b, h_b = gx[width], q[width, width]
+    if h_b >= MIN_HESS:
+        delta[width] = -eta * g_b / h_b
+    for j in range(width):
+        h_j = q[j, j]
+        if h_j < MIN_HESS:
+            continue
+        g_j = gx[j] + q[j] @ delta
+        step = -eta * (g_j + reg_lambda * w[j]) / (h_j + reg_lambda)
+        w[j] += step
+        delta[j] += step
+    return w, bias + delta[width]
 
 
 def fit_linear(matrix: DataFrame, rounds: int = 5, eta: float = 0.5, reg_lambda: float = 0.0):
-    """Returns (weights by feature, bias, logloss after the last round)."""
-    weights: dict[int, float] = {}
+    """Returns (weights by feature seen, bias, logloss after the last round)."""
+    matrix = matrix.select("label", "features").persist()
+    width = matrix_width(matrix)
+    if width > MAX_WIDTH:
+        raise ValueError(f"linear booster supports at most {MAX_WIDTH} features, got {width}")
+    seen = [int(r[0]) for r in matrix.select(F.explode(F.map_keys("features"))).distinct().collect()]
+    w = np.zeros(width)
     bias = 0.0
-    matrix = matrix.persist()
     for _ in range(rounds):
-        s = _sums(matrix, weights, bias)
-        G, H = s[-1]
-        bias += -eta * G / H if H > 0 else 0.0
-        s = _sums(matrix, weights, bias)
-        for f, (g, h) in s.items():
-            if f < 0:
-                continue
-            w = weights.get(f, 0.0)
-            if h + reg_lambda > 0:
-                weights[f] = w - eta * (g + reg_lambda * w) / (h + reg_lambda)
-    final = _sums(matrix, weights, bias, with_loss=True)
-    loss = final[-2][0] / final[-2][1] if final.get(-2, (0, 0))[1] else 0.0
+        gx, q, _ = _round_sums(matrix, w, bias, width)
+        w, bias = coordinate_round(w, bias, gx, q, eta, reg_lambda)
+    _, _, loss = _round_sums(matrix, w, bias, width, with_loss=True)
     matrix.unpersist()
-    return weights, bias, loss
+    return {f: float(w[f]) for f in sorted(seen)}, float(bias), loss
