@@ -255,3 +255,27 @@ def score_job(spark: SparkSession, root: str) -> DataFrame:
 def sealed_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions sealed under each row owner's key and opened by that owner."""
     return _sealed_scores(spark, root, "sealed_predictions")
+
+
+def model_save_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every tree model saved sealed with parameters and names, reloaded, and scored against the original."""
+    from sealframe.operators.model_store import compare_scores, load_models, model_meta, save_models
+    from sealframe.operators.trees import tree_models
+
+    models = tree_models(table(spark, root, "models"))
+    nodes = (parse_nodes(table(spark, root, "tree_dumps")).join(models.select("model_id"), "model_id", "left_semi")
+             .select(*NODE_COLUMNS))
+    meta = model_meta(models, table(spark, root, "feature_maps"))
+    ring = Keyring.generated(spark, ["model_owner"])
+    run = new_run_dir(spark, "model_save_load")
+    save_models(nodes, meta, ring, "model_owner", run)
+    nodes_back, meta_back = load_models(spark, ring, run)
+    scored = compare_scores(libsvm_matrix(table(spark, root, "svm_lines")), nodes, meta, nodes_back, meta_back)
+    trees = nodes_back.groupBy("model_id").agg(F.count_distinct("Tree").cast("int").alias("trees"))
+    names = (meta.select("model_id", F.col("feature_names").alias("_a"))
+             .join(meta_back.select("model_id", F.col("feature_names").alias("_b")), "model_id", "full"))
+    return (meta_back.select("model_id")
+            .join(trees, "model_id", "left").join(scored, "model_id", "left").join(names, "model_id", "left")
+            .select("model_id", F.coalesce("trees", F.lit(0)).alias("trees"),
+                    F.coalesce(F.col("rows") == F.col("same"), F.lit(True)).alias("same_predictions"),
+                    F.col("_a").eqNullSafe(F.col("_b")).alias("names_kept")))
