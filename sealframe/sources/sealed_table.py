@@ -135,6 +135,14 @@ def _unpacker(schema_json: str, columns: list[str] | None, with_position: bool,
     return unpack
 
 
+# stored block rows; the schema is fixed, so an empty table (no part files) still reads
+STORED_SCHEMA = f"{OWNER} string, block_id bigint, n_rows int, ct binary"
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{path}/data")
+
+
 # ---------------------------------------------------------------- writing
 
 def write_sealed(df: DataFrame, ring: Keyring, path: str, *, owner: str | None = None,
@@ -203,7 +211,7 @@ def rekey(spark: SparkSession, ring: Keyring, src: str, dst: str, recipients: li
 
 def _write_manifest(spark: SparkSession, ring: Keyring, path: str, table_id: str,
                     schema: T.StructType, padding_col: str | None, named: list[str] | None) -> dict:
-    stored = spark.read.parquet(f"{path}/data").select(OWNER, "block_id", "n_rows")
+    stored = _stored(spark, path).select(OWNER, "block_id", "n_rows")
     parts = (stored.groupBy(OWNER, F.shiftright(F.col("block_id"), 32).cast("int").alias("part"))
              .agg(F.count(F.lit(1)).alias("blocks"), F.sum("n_rows").alias("rows")))
     totals = {r[OWNER]: int(r["rows"]) for r in parts.groupBy(OWNER).agg(F.sum("rows").alias("rows")).collect()}
@@ -263,7 +271,7 @@ def block_findings(spark: SparkSession, ring: Keyring, path: str, headers: dict)
     Reads only block ids and row counts (column pruning skips the ciphertext).
     Kinds: missing, repeated, out_of_order, unexpected, count.
     """
-    stored = (spark.read.parquet(f"{path}/data")
+    stored = (_stored(spark, path)
               .where(F.col(OWNER).isin(list(headers)))
               .select(OWNER, "block_id", "n_rows",
                       F.col("_metadata.file_path").alias("file"),
@@ -303,7 +311,7 @@ def open_blocks(spark: SparkSession, ring: Keyring, path: str, headers: dict,
     """Stored blocks with their decrypted ``payload`` (NULL where not ``strict`` and altered)."""
     ids = spark.createDataFrame([(o, h["table_id"]) for o, h in headers.items()],
                                 f"{OWNER} string, table_id string")
-    data = (spark.read.parquet(f"{path}/data").where(F.col(OWNER).isin(list(headers)))
+    data = (_stored(spark, path).where(F.col(OWNER).isin(list(headers)))
             .join(F.broadcast(ids), OWNER))
     aad = F.concat_ws(":", F.col("table_id"), F.col(OWNER), F.col("block_id"), F.col("n_rows"))
     opener = open_sealed if strict else try_open
@@ -316,7 +324,7 @@ def _block_offsets(spark: SparkSession, ring: Keyring, path: str, headers: dict)
     parts = _manifest_parts(spark, ring, path, headers)
     wp = Window.partitionBy(OWNER).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     part_off = parts.select(OWNER, "part", F.coalesce(F.sum("rows").over(wp), F.lit(0)).alias("part_off"))
-    stored = (spark.read.parquet(f"{path}/data").where(F.col(OWNER).isin(list(headers)))
+    stored = (_stored(spark, path).where(F.col(OWNER).isin(list(headers)))
               .select(OWNER, "block_id", "n_rows", F.shiftright(F.col("block_id"), 32).cast("int").alias("part")))
     wb = Window.partitionBy(OWNER, "part").orderBy("block_id").rowsBetween(Window.unboundedPreceding, -1)
     return (stored.withColumn("blk_off", F.coalesce(F.sum("n_rows").over(wb), F.lit(0)))
