@@ -69,9 +69,20 @@ def feature_index(name: str, names: dict[str, int] | None) -> int:
     return int(m.group(1))
 
 
-def model_from_rows(rows, num_feature: int, feature_names: list[str] | None = None) -> TreeModel:
-    """Build a model from node-table rows (Tree, Node, Feature, Split, Yes, No, Missing, Gain, Cover)."""
-    names = {n: i for i, n in enumerate(feature_names)} if feature_names else None
+def model_from_rows(rows, num_feature: int, feature_names: list[str] | None = None,
+                    unmapped_from: int | None = None) -> TreeModel:
+    """Build a model from node-table rows (Tree, Node, Feature, Split, Yes, No, Missing, Gain, Cover).
+
+    A feature name that is neither mapped nor ``f<index>`` is an error, unless
+    ``unmapped_from`` is given: such names then get their own indices from it on.
+    """
+    names = {n: i for i, n in enumerate(feature_names) if n is not None} if feature_names else None
+    if unmapped_from is not None:
+        names = dict(names or {})
+        for r in rows:
+            f = r["Feature"]
+            if f != "Leaf" and f not in names and not _FNAME.match(f):
+                names[f] = unmapped_from + len([k for k in names if names[k] >= unmapped_from])
     trees: dict[int, dict[int, Node]] = {}
     count = 0
 

@@ -53,8 +53,9 @@ def parse_nodes(dumps: DataFrame) -> DataFrame:
     def ref(c):
         return F.when(c != "", F.concat_ws("-", tree.cast("string"), c))
 
-    node = F.when(is_leaf, lg(2)).otherwise(g(2)).cast("int")
-    return d.select(
+    node = F.when(is_leaf, lg(2)).otherwise(g(2)).try_cast("int")
+    # only node lines: a linear model's bias and weight text is not a tree
+    return d.where(is_leaf | t.rlike(SPLIT_RE)).select(
         "model_id", tree.alias("Tree"), node.alias("Node"),
         F.concat_ws("-", tree.cast("string"), node.cast("string")).alias("ID"),
         F.when(is_leaf, F.lit("Leaf")).otherwise(g(3)).alias("Feature"),

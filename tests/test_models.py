@@ -225,3 +225,24 @@ def test_sealed_model_file_needs_the_owner_key(spark):
     assert back_meta.collect()[0].feature_names == ["a", "b", "c"]
     with pytest.raises(Exception):
         load_models(spark, Keyring.generated(spark, ["m"]), path)[0].collect()
+
+
+def test_node_parser_skips_linear_dumps_and_reads_indicator_splits(spark):
+    from sealframe.operators.trees import parse_nodes
+    dumps = spark.createDataFrame(
+        [(1, 0, False, "0:[f3<0.5] yes=1,no=2,missing=1\n\t1:leaf=0.1\n\t2:leaf=-0.2\n"),
+         (1, 1, True, "0:[a<b] yes=1,no=2,gain=3,cover=4\n\t1:leaf=1,cover=2\n\t2:leaf=2,cover=2\n"),
+         (2, 0, False, "bias:\n0.5\nweight:\n0.1\n0.2\n")],
+        "model_id bigint, tree int, with_stats boolean, dump string")
+    rows = {(r.model_id, r.Tree, r.Node): r for r in parse_nodes(dumps).collect()}
+    assert set(rows) == {(1, 0, 0), (1, 0, 1), (1, 0, 2), (1, 1, 0), (1, 1, 1), (1, 1, 2)}
+    assert (rows[(1, 0, 0)].Feature, rows[(1, 0, 0)].Split, rows[(1, 0, 0)].Missing) == ("f3", 0.5, "0-1")
+    assert (rows[(1, 1, 0)].Feature, rows[(1, 1, 0)].Split, rows[(1, 1, 0)].Gain) == ("a<b", None, 3.0)
+
+
+def test_unmapped_feature_names_route_as_missing():
+    rows = [node(0, 0, "ghost", 1.0, 1, 2, 2), node(0, 1, "Leaf", gain=1.0), node(0, 2, "Leaf", gain=2.0)]
+    with pytest.raises(ValueError):
+        model_from_rows(rows, 2, ["a", "b"])
+    model = model_from_rows(rows, 2, ["a", "b"], unmapped_from=2)
+    assert model.trees[0][0].feature == 2
