@@ -18,14 +18,18 @@ BLANK_LINE = r"^[ \t\r\n]*$"
 
 def running_totals(df: DataFrame, group: list[str], order: str | list[str], sums: dict[str, Column] | None = None,
                    maxes: dict[str, Column] | None = None, chunk: int = CHUNK,
-                   prepartitioned: bool = False, chunk_expr: Column | None = None) -> DataFrame:
+                   prepartitioned: bool = False, chunk_expr: Column | None = None,
+                   group_totals: dict[str, str] | None = None) -> DataFrame:
     """Add inclusive running sums and maxima per ``group`` in ``order`` (an integer key >= 0).
 
     ``sums``/``maxes`` map output names to column expressions.  When the caller
     already hash-partitioned ``df`` by ``group + ['_chunk']`` it passes
     ``prepartitioned`` and must have added ``_chunk`` itself.  With several
-    ``order`` columns, ``chunk_expr`` must rise with them.
+    ``order`` columns, ``chunk_expr`` must rise with them.  ``group_totals``
+    maps extra output names to sums whose whole-group total they receive,
+    taken from the same chunk totals (no second pass over the rows).
     """
+    group_totals = group_totals or {}
     sums = sums or {}
     maxes = maxes or {}
     order = [order] if isinstance(order, str) else order
@@ -43,8 +47,10 @@ def running_totals(df: DataFrame, group: list[str], order: str | list[str], sums
     aggs = [F.sum(f"__rt_v_{n}").alias(f"__rt_ct_{n}") for n in sums] + [F.max(f"__rt_m_{n}").alias(f"__rt_cm_{n}") for n in maxes]
     totals = d.groupBy(*keys).agg(*aggs)
     wc = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    wg = Window.partitionBy(*group)
     offs = totals.select(*keys, *[F.coalesce(F.sum(f"__rt_ct_{n}").over(wc), F.lit(0)).alias(f"__rt_off_{n}") for n in sums],
-                         *[F.max(f"__rt_cm_{n}").over(wc).alias(f"__rt_offm_{n}") for n in maxes])
+                         *[F.max(f"__rt_cm_{n}").over(wc).alias(f"__rt_offm_{n}") for n in maxes],
+                         *[F.sum(f"__rt_ct_{src}").over(wg).alias(name) for name, src in group_totals.items()])
     out = d.join(offs, keys)
     for n in sums:
         out = out.withColumn(n, F.col(f"__rt_off_{n}") + F.col(f"__rt_in_{n}"))
@@ -75,7 +81,6 @@ def number_lines(lines: DataFrame, blank: str = BLANK_LINE, file_col: str = "fil
                      file_col, line_col)
     d = d.where(~F.coalesce(F.col(text_col), F.lit("")).rlike(blank)) if text_col in d.columns else d
     numbered = running_totals(d, [file_col], line_col, sums={"idx": F.lit(1).cast("bigint")},
-                              prepartitioned=True)
-    totals = numbered.groupBy(file_col).agg(F.max("idx").alias("total"))
-    return (numbered.join(totals, file_col)
-            .select(file_col, line_col, "idx", "total", *[c for c in keep if c not in (file_col, line_col)]))
+                              prepartitioned=True, group_totals={"total": "idx"})
+    return numbered.select(file_col, line_col, "idx", F.col("total").cast("bigint").alias("total"),
+                           *[c for c in keep if c not in (file_col, line_col)])

@@ -24,24 +24,36 @@ def _finite_float(c: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) <= F.lit(3.4028234663852886e38))
 
 
+# a whole line: a label, then index:value tokens, separated by spaces or tabs
+_LINE = f"^[ \\t]*{_NUM}([ \\t]+[0-9]+:{_NUM})*[ \\t]*$"
+
+
 def parse_libsvm(numbered: DataFrame, text_col: str = "line") -> DataFrame:
-    """Add ``ok``, ``label`` (float) and ``features`` (map<int,float>) to numbered lines."""
+    """Add ``ok``, ``label`` (float) and ``features`` (map<int,float>) to numbered lines.
+
+    The shape of a line is checked by one regular expression; each token is
+    then split once.  A repeated index keeps its last value: entries are sorted
+    by index and position, and an entry is kept when the next one has another
+    index (O(k log k) per row rather than comparing every pair).
+    """
     trimmed = F.regexp_replace(F.col(text_col), r"^[ \t]+|[ \t]+$", "")
     toks = F.split(trimmed, r"[ \t]+")
-    feats = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-    label_ok = F.get(toks, 0).rlike(f"^{_NUM}$") & _finite_float(F.get(toks, 0))
-    tok_ok = F.forall(feats, lambda t: t.rlike(f"^[0-9]+:{_NUM}$")
-                      & F.substring_index(t, ":", 1).try_cast("int").isNotNull()
-                      & _finite_float(F.substring_index(t, ":", -1)))
-    entries = F.transform(feats, lambda t: F.struct(F.substring_index(t, ":", 1).try_cast("int").alias("k"),
-                                                    F.substring_index(t, ":", -1).try_cast("float").alias("v")))
-    d = numbered.withColumn("_e", entries).withColumn("ok", label_ok & tok_ok)
-    # a repeated index keeps its last value
-    last = F.filter("_e", lambda e, i: ~F.exists(F.slice(F.col("_e"), i + 2, F.greatest(F.size("_e") - i - 1, F.lit(0))),
-                                                 lambda x: x["k"] == e["k"]))
-    return (d.withColumn("label", F.when(F.col("ok"), F.get(toks, 0).try_cast("float")))
-            .withColumn("features", F.when(F.col("ok"), F.map_from_entries(last)))
-            .drop("_e"))
+    d = numbered.withColumn("_shape", F.coalesce(F.col(text_col).rlike(_LINE), F.lit(False))).withColumn(
+        "_toks", F.when(F.col("_shape"), toks))
+    feats = F.slice(F.col("_toks"), 2, F.greatest(F.size("_toks") - 1, F.lit(0)))
+    entries = F.transform(feats, lambda t, i: F.struct(
+        F.substring_index(t, ":", 1).try_cast("int").alias("k"), i.alias("p"),
+        F.substring_index(t, ":", -1).try_cast("float").alias("v")))
+    d = d.withColumn("_e", F.array_sort(entries))
+    entries_ok = F.forall("_e", lambda e: e["k"].isNotNull() & e["v"].isNotNull() & ~F.isnan(e["v"])
+                          & (F.abs(e["v"]) <= F.lit(3.4028234663852886e38)))
+    label_ok = _finite_float(F.get(F.col("_toks"), 0))
+    d = d.withColumn("ok", F.col("_shape") & label_ok & entries_ok)
+    last = F.filter("_e", lambda e, i: F.coalesce(F.get(F.col("_e"), i + 1)["k"] != e["k"], F.lit(True)))
+    pairs = F.transform(last, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v")))
+    return (d.withColumn("label", F.when(F.col("ok"), F.get(F.col("_toks"), 0).try_cast("float")))
+            .withColumn("features", F.when(F.col("ok"), F.map_from_entries(pairs)))
+            .drop("_e", "_toks", "_shape"))
 
 
 def libsvm_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
