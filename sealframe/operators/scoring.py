@@ -130,7 +130,7 @@ def _tree_case(tree: dict[int, Node], features: Column, leaf_of) -> Column:
 def check_case_size(model: TreeModel) -> None:
     total = sum(len(t) for t in model.trees)
     if total > MAX_CASE_NODES:
-        raise ValueError(f"model has {total} nodes; score it with score_arrays instead")
+        raise ValueError(f"model has {total} nodes; score it with with_margin, which uses Arrow batches")
 
 
 def margin_column(model: TreeModel, features: Column) -> Column:
@@ -252,3 +252,35 @@ def margins(arrays: list[TreeArrays], weights: list[float], X: np.ndarray) -> np
     for t, w in zip(arrays, weights):
         total += t.value[t.route(X)] * w
     return total
+
+
+def _margin_fn(model: TreeModel, out: str, probability: bool, features: str):
+    width = max([model.num_feature] + [n.feature + 1 for t in model.trees for n in t.values() if n.feature is not None])
+
+    def run(batches):
+        import pyarrow as pa
+        arrays = [TreeArrays(t) for t in model.trees]
+        weights = [model.tree_weight(i) for i in range(len(model.trees))]
+        for b in batches:
+            keys, values, offsets = map_column_arrays(b.column(features))
+            m = margins(arrays, weights, dense_batch(keys, values, offsets, width)).astype(np.float32)
+            v = (1.0 / (1.0 + np.exp(-m.astype(np.float64)))).astype(np.float32) if probability else m
+            yield pa.RecordBatch.from_arrays(list(b.columns) + [pa.array(v)], names=list(b.schema.names) + [out])
+
+    return run
+
+
+def with_margin(df: DataFrame, model: TreeModel, out: str = "margin", probability: bool = False,
+                features: str = "features") -> DataFrame:
+    """Add the model's margin (or probability) as a float column ``out``.
+
+    Models up to ``MAX_CASE_NODES`` nodes become SQL ``CASE`` expressions that
+    stay in generated code; larger ones are scored over Arrow batches with the
+    same routing and the same summation order, so both give the same values.
+    """
+    if sum(len(t) for t in model.trees) <= MAX_CASE_NODES:
+        m = margin_column(model, F.col(features))
+        return df.withColumn(out, sigmoid(m) if probability else m)
+    from pyspark.sql import types as T
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.FloatType())])
+    return df.mapInArrow(_margin_fn(model, out, probability, features), schema)

@@ -13,6 +13,7 @@ from sealframe.operators import explain
 from sealframe.operators.importance import importance, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
 from sealframe.operators.scoring import (TreeArrays, dense_batch, leaves_column, map_column_arrays, margin_column,
+                                         with_margin,
                                          model_from_rows, sigmoid)
 from sealframe.operators.trees import NODE_COLUMNS, TREE_BOOSTERS, parse_nodes, render_dumps, tree_rows
 from sealframe.sources.libsvm import MATRIX_COLUMNS, libsvm_matrix, libsvm_rows, parse_libsvm
@@ -193,17 +194,17 @@ def _scored(spark, root, limit: int = 0):
 
 def predict_margin(spark: SparkSession, root: str) -> DataFrame:
     model, rows = _scored(spark, root)
-    return rows.select(*KEYS, margin_column(model, F.col("features")).alias("margin"))
+    return with_margin(rows.select(*KEYS, "features"), model, "margin").select(*KEYS, "margin")
 
 
 def predict(spark: SparkSession, root: str) -> DataFrame:
     model, rows = _scored(spark, root)
-    return rows.select(*KEYS, sigmoid(margin_column(model, F.col("features"))).alias("prediction"))
+    return with_margin(rows.select(*KEYS, "features"), model, "prediction", True).select(*KEYS, "prediction")
 
 
 def predict_tree_limit(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     model, rows = _scored(spark, root, limit=k)
-    return rows.select(*KEYS, sigmoid(margin_column(model, F.col("features"))).alias("prediction"))
+    return with_margin(rows.select(*KEYS, "features"), model, "prediction", True).select(*KEYS, "prediction")
 
 
 def predict_leaf(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +243,7 @@ def _sealed_scores(spark, root, name):
     run = new_run_dir(spark, name)
     model = load_model(spark, root, scoring_model_id(spark, root))
     rows = sealed_matrix(spark, root, ring, f"{run}/lines")
-    preds = rows.select(*KEYS, sigmoid(margin_column(model, F.col("features"))).alias("prediction"))
+    preds = with_margin(rows.select(*KEYS, "features"), model, "prediction", True).select(*KEYS, "prediction")
     write_sealed(preds, ring, f"{run}/predictions", owner_col="owner")
     return open_sealed_table(spark, ring, f"{run}/predictions").select(*KEYS, "prediction")
 

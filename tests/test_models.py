@@ -246,3 +246,15 @@ def test_unmapped_feature_names_route_as_missing():
         model_from_rows(rows, 2, ["a", "b"])
     model = model_from_rows(rows, 2, ["a", "b"], unmapped_from=2)
     assert model.trees[0][0].feature == 2
+
+
+def test_large_models_score_in_arrow_batches_with_the_same_values(spark, monkeypatch):
+    from sealframe.operators import scoring
+    model = model_from_rows(ROWS, 3)
+    df = matrix(spark, SAMPLES).select("row_no", "features")
+    small = {r.row_no: (r.m, r.p) for r in scoring.with_margin(scoring.with_margin(df, model, "m"), model, "p", True)
+             .collect()}
+    monkeypatch.setattr(scoring, "MAX_CASE_NODES", 0)
+    large = {r.row_no: (r.m, r.p) for r in scoring.with_margin(scoring.with_margin(df, model, "m"), model, "p", True)
+             .collect()}
+    assert small == large
