@@ -110,20 +110,22 @@ def _value(features: Column, f: int) -> Column:
     return F.try_element_at(features, F.lit(f))
 
 
-def _route(node: Node, v: Column, yes: Column, no: Column, missing: Column | None) -> Column:
-    if node.split is None:
-        return F.when(v.isNull(), yes).otherwise(no)
-    miss = missing if missing is not None else no
-    return F.when(v.isNull(), miss).when(v < F.lit(float(np.float32(node.split))).cast("float"), yes).otherwise(no)
-
-
 def _tree_case(tree: dict[int, Node], features: Column, leaf_of) -> Column:
+    """One nested CASE per tree; a missing branch that is the yes or no child is not built twice."""
     def build(nid: int) -> Column:
         n = tree[nid]
         if n.feature is None:
             return leaf_of(n)
-        miss = build(n.missing) if n.missing is not None and n.split is not None else None
-        return _route(n, _value(features, n.feature), build(n.yes), build(n.no), miss)
+        v = _value(features, n.feature)
+        yes, no = build(n.yes), build(n.no)
+        if n.split is None:
+            return F.when(v.isNull(), yes).otherwise(no)
+        below = v < F.lit(float(np.float32(n.split))).cast("float")
+        if n.missing is None or n.missing == n.no:
+            return F.when(below, yes).otherwise(no)  # a NULL comparison falls to no
+        if n.missing == n.yes:
+            return F.when(v.isNull() | below, yes).otherwise(no)
+        return F.when(v.isNull(), build(n.missing)).when(below, yes).otherwise(no)
     return build(min(tree))
 
 
