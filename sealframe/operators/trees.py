@@ -130,9 +130,11 @@ def render_dumps(nodes: DataFrame, stats: DataFrame) -> DataFrame:
 
     def render(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.astype(object).where(pdf.notna(), None)
-        text = render_tree(pdf, bool(pdf["with_stats"].iloc[0]))
-        return pd.DataFrame({"model_id": [int(pdf["model_id"].iloc[0])], "tree": [int(pdf["Tree"].iloc[0])],
-                             "dump": [text]})
-
-    # one group is one tree: its size is bounded by the tree, not by the data
-    return table.groupBy("model_id", "Tree").applyInPandas(render, RENDER_SCHEMA)
+        trees, texts = [], []
+        for tree, part in pdf.groupby("Tree", sort=True):
+            trees.append(int(tree))
+            texts.append(render_tree(part, bool(part["with_stats"].iloc[0])))
+        return pd.DataFrame({"model_id": [int(pdf["model_id"].iloc[0])] * len(trees), "tree": trees, "dump": texts})
+
+    # one group is one model: its size is bounded by the model, not by the data
+    return table.groupBy("model_id").applyInPandas(render, RENDER_SCHEMA)
