@@ -35,6 +35,7 @@ class Keyring:
                    .select(F.col(owner_col).alias("_key_owner"), F.col(key_col).alias("_key"))
                    .dropDuplicates(["_key_owner"]))
         self._rows = None
+        self._owners = None
 
     @property
     def rows(self) -> int:
@@ -51,7 +52,10 @@ class Keyring:
         return df.join(self.side(), owner == F.col("_key_owner"), how).drop("_key_owner")
 
     def owners(self) -> list[str]:
-        return [r[0] for r in self.df.select("_key_owner").collect()]
+        """Names of members with usable keys (collected once; the ring's frame never changes)."""
+        if getattr(self, "_owners", None) is None:
+            self._owners = [r[0] for r in self.df.select("_key_owner").collect()]
+        return list(self._owners)
 
     def require(self, owners: list[str]) -> None:
         """Raise naming every requested owner that has no usable key."""
