@@ -10,6 +10,8 @@ of Spark jobs grows with it, never with the data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from sealframe.workspace import new_run_dir
 
 REPORT_SCHEMA = "dataset string, status string, rows bigint, rejected bigint"
 WORDCOUNT_SCHEMA = "word:string,count:integer"
+# sealed writes of one upload submitted at once
+PARALLEL_WRITES = 6
 
 
 def _join(base: str, rel: str) -> str:
@@ -40,7 +44,11 @@ def svm_dataset_of(owner: F.Column) -> F.Column:
 
 def upload(spark: SparkSession, specs: DataFrame, owners: DataFrame, csv_lines: DataFrame,
            svm_lines: DataFrame, base: str, svm_dataset: F.Column | None = None) -> DataFrame:
-    """Seal every dataset of ``specs`` under ``base/<dst_path>``, overwriting; report per dataset.
+    """Seal every dataset of ``specs`` under ``base/<dst_path>``; report per dataset.
+
+    Sealed tables replace an earlier table at their destination (Spark's
+    overwrite mode); sealed line files are moved into place from a staging
+    folder, and an existing destination is refused rather than removed.
 
     Datasets whose owner has no usable key get status ``no_key`` and nothing is
     written for them.  ``svm_dataset`` names the dataset of each LibSVM line
@@ -58,12 +66,21 @@ def upload(spark: SparkSession, specs: DataFrame, owners: DataFrame, csv_lines:
         names = [r["dataset"] for r in sql]
         checked = checked_records(csv_lines, specs.where(F.col("dataset").isin(names))).persist(
             StorageLevel.MEMORY_AND_DISK)
-        for r in sorted(sql, key=lambda x: x["dataset"]):
+        def seal_one(r):
             pairs = parse_schema_line(r["schema_line"])
             rows = checked.where(F.col("ok") & (F.col("dataset") == r["dataset"])).select(*typed_columns(pairs))
             write_sealed(rows, dring, _join(base, r["dst_path"]), owner=r["dataset"])
-        write_sealed(checked.where(~F.col("ok")).select(*QUARANTINE_COLUMNS), dring, _join(base, "quarantine"),
-                     owner_col="dataset")
+
+        def seal_rejects(_):
+            write_sealed(checked.where(~F.col("ok")).select(*QUARANTINE_COLUMNS), dring, _join(base, "quarantine"),
+                         owner_col="dataset")
+
+        dring.owners()
+        # independent writes of one catalogue: submitted side by side so small ones share the cluster
+        tasks = [(seal_one, r) for r in sorted(sql, key=lambda x: x["dataset"])] + [(seal_rejects, None)]
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
+            for f in [pool.submit(fn, arg) for fn, arg in tasks]:
+                f.result()
         for c in (checked.groupBy("dataset").agg(F.sum(F.col("ok").cast("bigint")).alias("rows"),
                                                  F.sum((~F.col("ok")).cast("bigint")).alias("rejected"))
                   .collect()):

@@ -11,14 +11,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder this job wrote, on any Hadoop file system (a metadata operation)."""
+    """Rename a folder this job wrote, on any Hadoop file system (a metadata operation).
+
+    An existing destination is never removed: the move is refused instead.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s = jvm.org.apache.hadoop.fs.Path(src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(conf)
     if fs.exists(d):
-        fs.delete(d, True)
+        raise FileExistsError(f"{dst} exists; write to a new folder")
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise IOError(f"could not move {src} to {dst}")

@@ -88,7 +88,8 @@ def brute_shap(x, width=3):
         trees.setdefault(r["Tree"], {})[r["Node"]] = r
     phi = np.zeros(width + 1)
     for tree in trees.values():
-        v = lambda s: _expected(tree, x, set(s))
+        def v(s, tree=tree):
+            return _expected(tree, x, set(s))
         for i in range(width):
             others = [j for j in range(width) if j != i]
             for k in range(len(others) + 1):
