@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,11 +10,9 @@ from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
 from sealframe.operators.importance import importance, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
-from sealframe.operators.scoring import (TreeArrays, dense_batch, leaves_column, map_column_arrays, margin_column,
-                                         with_margin,
-                                         model_from_rows, sigmoid)
+from sealframe.operators.scoring import leaves_column, model_from_rows, with_margin
 from sealframe.operators.trees import NODE_COLUMNS, TREE_BOOSTERS, parse_nodes, render_dumps, tree_rows
-from sealframe.sources.libsvm import MATRIX_COLUMNS, libsvm_matrix, libsvm_rows, parse_libsvm
+from sealframe.sources.libsvm import MATRIX_COLUMNS, libsvm_matrix, parse_libsvm
 from sealframe.sources.sealed_lines import open_lines, seal_lines
 from sealframe.sources.sealed_table import open_sealed_table, write_sealed
 from sealframe.sources.tables import table

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.functions.csvtext import csv_line
-from sealframe.functions.keyring import Keyring, key_usable
+from sealframe.functions.keyring import Keyring
 from sealframe.operators.numbering import number_lines
 from sealframe.operators.typed import checked_records, parse_schema_line, typed_columns
 from sealframe.plans.ingest import QUARANTINE_COLUMNS
 from sealframe.sources.libsvm import BLANK
 from sealframe.sources.sealed_lines import seal_lines
-from sealframe.sources.sealed_table import open_sealed_table, write_sealed
+from sealframe.sources.sealed_table import open_sealed_table, seal_dataframe, write_sealed
 from sealframe.sources.tables import list_dirs, rename_path, table
 from sealframe.workspace import new_run_dir
 
@@ -188,19 +188,8 @@ def sealed_dataframe(spark: SparkSession, root: str) -> DataFrame:
     checked = checked_records(table(spark, root, "csv_lines"), specs)
     words = checked.where("ok").select("dataset", *typed_columns(parse_schema_line(WORDCOUNT_SCHEMA)))
     ring = Keyring.generated(spark, ["session"])
-    opened = seal_in_session(words, ring, "session", new_run_dir(spark, "sealed_dataframe"))
+    # sealed into the session's checkpoint space: no plaintext is written, and the
+    # opened rows no longer depend on the parsing plan
+    opened = seal_dataframe(words, ring, "session", new_run_dir(spark, "sealed_dataframe"))
     return opened.where(F.col("count") > 3).select("dataset", "word", "count")
 
-
-def seal_in_session(df: DataFrame, ring: Keyring, owner: str, scratch: str) -> DataFrame:
-    """Seal a DataFrame held in the session and hand back its opened, verified rows.
-
-    The sealed blocks live in the session's checkpoint space (``scratch``), so
-    no plaintext is written and the opened rows no longer depend on ``df``.
-    """
-    write_sealed(df, ring, scratch, owner=owner)
-    return open_sealed_table(spark_of(df), ring, scratch)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
