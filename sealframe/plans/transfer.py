@@ -77,7 +77,9 @@ def upload(spark: SparkSession, specs: DataFrame, owners: DataFrame, csv_lines:
 
         dring.owners()
         # independent writes of one catalogue: submitted side by side so small ones share the cluster
-        tasks = [(seal_one, r) for r in sorted(sql, key=lambda x: x["dataset"])] + [(seal_rejects, None)]
+        # a dataset without a schema line gets no table: its records are all refused
+        typed = [r for r in sql if r["schema_line"] is not None]
+        tasks = [(seal_one, r) for r in sorted(typed, key=lambda x: x["dataset"])] + [(seal_rejects, None)]
         with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tasks))) as pool:
             for f in [pool.submit(fn, arg) for fn, arg in tasks]:
                 f.result()
