@@ -1,7 +1,7 @@
 """Rejecting unfit documents with a classifier trained on weak labels.
 
 Overlapping heuristics, and human reviews where there are any, vote on every document.  Expectation
-maximisation over the counts of all vote patterns estimates how reliable each voter is and gives each
+maximisation over the counts of all vote patterns estimates how reliable each heuristic is and gives each
 pattern a probability of being unfit.  These probabilities train a linear scorer over hashed features,
 which then decides on every document.  Damaged and abusive text are modelled separately.
 """
@@ -29,6 +29,7 @@ VOTERS = {
     "abusive": {"insults": 1.0, "contempt": 1.0},
 }
 ABSTAINS = 2
+REVIEWERS = 1e-6, 0.99  # how often a human review says "unfit" of fit and of unfit text; people hardly ever invent faults
 
 
 def measures(text: str | None) -> tuple[set[str], dict[str, float]]:
@@ -58,16 +59,20 @@ def features(distinct: set[str], measured: dict[str, float]) -> dict[int, float]
     return out
 
 
-def reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def reliability(votes: np.ndarray, counts: np.ndarray, known: dict[int, tuple[float, float]] | None = None,
+                rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Expectation maximisation over vote patterns.
 
     ``votes`` has a row per pattern and a column per voter: 1 unfit, 0 fit, 2 no vote.  Returns each
     pattern's probability of being unfit, and per voter how often it votes unfit on fit and unfit text.
+    ``known`` fixes these rates for some voters.
     """
     said = votes != ABSTAINS
     rates = np.stack([np.full(votes.shape[1], 0.05), np.full(votes.shape[1], 0.7)])
     prior = 0.1
     for _ in range(rounds):
+        for voter, fixed in (known or {}).items():
+            rates[:, voter] = fixed
         logs = np.stack([(np.where(votes == 1, np.log(r), np.log(1 - r)) * said).sum(1) for r in rates])
         odds = logs[1] - logs[0] + np.log(prior / (1 - prior))
         unfit = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
@@ -127,7 +132,7 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, sample: int = 6000,
     for kind in kinds:
         columns = [(patterns["votes"].to_numpy() >> n) & 1 for n, (k, _, _) in enumerate(names) if k == kind]
         columns.append(patterns[kind].fillna(ABSTAINS).astype(int).to_numpy())
-        unfit[kind], _ = reliability(np.stack(columns, 1), patterns["count"].to_numpy())
+        unfit[kind], _ = reliability(np.stack(columns, 1), patterns["count"].to_numpy(), {len(columns) - 1: REVIEWERS})
     keys = {(row["votes"], *(None if pd.isna(row[k]) else int(row[k]) for k in kinds)): n for n, row in enumerate(patterns.to_dict("records"))}
 
     picked = chosen.where("_doc IS NOT NULL").distinct().orderBy(F.xxhash64("_doc"), "_doc").limit(sample)
