@@ -73,10 +73,15 @@ class Keyring:
     @staticmethod
     def generated(spark, names: list[str]) -> "Keyring":
         """Fresh random 256-bit keys for principals of one session (never written out)."""
+        return Keyring(Keyring.session_owners(spark, names))
+
+    @staticmethod
+    def session_owners(spark, names: list[str]) -> DataFrame:
+        """An owners table with fresh random keys, for data whose members' keys are not at hand."""
         import os
 
         rows = [(n, bytearray(os.urandom(32))) for n in names]
-        return Keyring(spark.createDataFrame(rows, "owner string, sym_key binary"))
+        return spark.createDataFrame(rows, "owner string, sym_key binary")
 
     def union(self, other: "Keyring") -> "Keyring":
         ring = Keyring.__new__(Keyring)

@@ -6,8 +6,10 @@ weighted by node cover.  Exact SHAP values are the Shapley values of v over the
 features the tree uses (features it does not use get 0); SHAP interaction
 values use the Shapley interaction index, with the diagonal making each matrix
 row sum to that feature's SHAP value.  The bias is v of the empty set, summed
-over trees, so all values of a row sum to its margin.  v is evaluated for every
-subset at once per tree, vectorised over the rows of an Arrow batch.
+over trees, so all values of a row sum to its margin.  Each leaf is a game of
+its own between the features on its path, and the coalitions of one size are
+summed as one coefficient of a polynomial, so the work grows with the square of
+the path's length and trees may split on any number of features.
 
 The approximate method credits each split on a row's path with the change in
 cover-weighted node mean, and the bias with each root's mean.
@@ -23,87 +25,92 @@ import pyarrow as pa
 
 from sealframe.operators.scoring import TreeArrays, dense_batch, map_column_arrays
 
-# 2**16 subsets per tree keeps one batch's subset values within a few hundred MB
-MAX_SUBSET_FEATURES = 16
-
-
-def subset_values(t: TreeArrays, X: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """(tree features, v[mask, row]) for every subset mask of the tree's features."""
-    feats = t.features
-    k = len(feats)
-    if k > MAX_SUBSET_FEATURES:
-        raise ValueError(f"a tree splits on {k} features; exact values support at most {MAX_SUBSET_FEATURES}")
-    n = X.shape[0]
-    fpos = {f: j for j, f in enumerate(feats)}
-    n_nodes = len(t.leaf)
-    # the child each row takes at each node when the node's feature is known
-    takes_yes = np.zeros((n_nodes, n), dtype=bool)
-    for i in range(n_nodes):
-        if not t.leaf[i]:
-            nxt = t.step(X, np.full(n, i))
-            takes_yes[i] = nxt == t.yes[i]
-    out = np.zeros((1 << k, n))
-    for mask in range(1 << k):
-        def val(i):
-            if t.leaf[i]:
-                return np.full(n, t.value[i])
-            vy, vn = val(t.yes[i]), val(t.no[i])
-            if (mask >> fpos[int(t.feat[i])]) & 1:
-                return np.where(takes_yes[i], vy, vn)
-            cy, cn = t.cover[t.yes[i]], t.cover[t.no[i]]
-            c = cy + cn
-            return (cy * vy + cn * vn) / c if c > 0 else 0.5 * (vy + vn)
-        out[mask] = val(t.root)
-    return feats, out
+def _leaf_paths(t: TreeArrays, X: np.ndarray) -> Iterator[tuple[float, list[int], np.ndarray, np.ndarray, np.ndarray]]:
+    """Per leaf: its value, the features on its path, their shares of cover, and who follows them.
+
+    A feature's share is what its splits on the path keep of the cover when it is unknown.  Rows that
+    follow the same features of a path have the same contributions, so each such pattern comes once,
+    with the pattern of every row.
+    """
+    takes = {}
+    stack = [(t.root, {}, {})]
+    while stack:
+        i, shares, follows = stack.pop()
+        if t.leaf[i]:
+            feats = sorted(shares)
+            held = np.array([follows[f] for f in feats]).reshape(len(feats), X.shape[0])
+            packed = np.ascontiguousarray(np.packbits(held, axis=0).T)
+            keys = packed.view(f"V{packed.shape[1]}").ravel() if feats else np.zeros(X.shape[0], "i1")
+            _, first, pattern = np.unique(keys, return_index=True, return_inverse=True)
+            yield t.value[i], feats, np.array([shares[f] for f in feats]), held[:, first].astype(float), pattern
+            continue
+        if i not in takes:
+            takes[i] = t.step(X, np.full(X.shape[0], i)) == t.yes[i]
+        total = t.cover[t.yes[i]] + t.cover[t.no[i]]
+        f = int(t.feat[i])
+        for child, went in ((t.yes[i], takes[i]), (t.no[i], ~takes[i])):
+            share = t.cover[child] / total if total > 0 else 0.5
+            stack.append((child, {**shares, f: shares.get(f, 1.0) * share}, {**follows, f: follows.get(f, True) & went}))
+
+
+def _coalitions(shares: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Row k: summed over coalitions of k path features, how much of the leaf's value they let through."""
+    out = np.zeros((len(shares) + 1, held.shape[1]))
+    out[0] = 1.0
+    for share, own in zip(shares, held):
+        out[1:] = out[1:] * share + out[:-1] * own
+        out[0] *= share
+    return out
+
+
+def _without(sums: np.ndarray, share: float, own: np.ndarray) -> np.ndarray:
+    """``sums`` as if one feature were not on the path (dividing its factor out)."""
+    out = np.zeros((len(sums) - 1, sums.shape[1]))
+    above = np.zeros(sums.shape[1])
+    for k in range(len(out) - 1, -1, -1):  # stable, because a share is at most one
+        above = out[k] = sums[k + 1] - share * above
+    return np.where(own > 0, out, sums[:-1] / share if share > 0 else 0.0)
 
 
 def shap_tree(t: TreeArrays, X: np.ndarray, phi: np.ndarray) -> None:
     """Add one tree's SHAP values (columns 0..n-1) and bias (last column) to ``phi``."""
-    feats, v = subset_values(t, X)
-    k = len(feats)
-    phi[:, -1] += v[0]
-    for j, f in enumerate(feats):
-        bit = 1 << j
-        acc = np.zeros(X.shape[0])
-        for mask in range(1 << k):
-            if mask & bit:
-                continue
-            s = bin(mask).count("1")
-            w = factorial(s) * factorial(k - s - 1) / factorial(k)
-            acc += w * (v[mask | bit] - v[mask])
-        phi[:, f] += acc
-
-
-def interactions_tree(t: TreeArrays, X: np.ndarray, inter: np.ndarray) -> None:
-    """Add one tree's SHAP interaction values to ``inter`` (rows x (m+1) x (m+1))."""
-    feats, v = subset_values(t, X)
-    k = len(feats)
+    for value, feats, shares, held, pattern in _leaf_paths(t, X):
+        phi[:, -1] += value * shares.prod()
+        m = len(feats)
+        sums = _coalitions(shares, held)
+        weights = np.array([factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)])
+        for share, own, f in zip(shares, held, feats):
+            phi[:, f] += (value * (own - share) * (weights @ _without(sums, share, own)))[pattern]
+
+
+def interactions_tree(t: TreeArrays, X: np.ndarray, weight: float, inter: dict[tuple[int, int], np.ndarray]) -> None:
+    """Add one tree's SHAP interaction values to ``inter``, by pair of features (-1 twice for the bias).
+
+    Only pairs that share a path have an entry, so memory grows with the tree and not with the width.
+    """
     n = X.shape[0]
-    inter[:, -1, -1] += v[0]
-    phi = np.zeros((n, k))
-    for a in range(k):
-        bit = 1 << a
-        for mask in range(1 << k):
-            if not mask & bit:
-                s = bin(mask).count("1")
-                phi[:, a] += factorial(s) * factorial(k - s - 1) / factorial(k) * (v[mask | bit] - v[mask])
-    for a in range(k):
-        for b in range(a + 1, k):
-            ba, bb = 1 << a, 1 << b
-            acc = np.zeros(n)
-            for mask in range(1 << k):
-                if mask & (ba | bb):
-                    continue
-                s = bin(mask).count("1")
-                w = factorial(s) * factorial(k - s - 2) / (2 * factorial(k - 1))
-                acc += w * (v[mask | ba | bb] - v[mask | ba] - v[mask | bb] + v[mask])
-            fa, fb = feats[a], feats[b]
-            inter[:, fa, fb] += acc
-            inter[:, fb, fa] += acc
-            phi[:, a] -= acc
-            phi[:, b] -= acc
-    for a, f in enumerate(feats):
-        inter[:, f, f] += phi[:, a]
+
+    def add(a: int, b: int, values: np.ndarray | float) -> None:
+        inter[a, b] = inter.get((a, b), np.zeros(n)) + weight * values
+
+    for value, feats, shares, held, pattern in _leaf_paths(t, X):
+        add(-1, -1, value * shares.prod())
+        m = len(feats)
+        sums = _coalitions(shares, held)
+        single = np.array([factorial(k) * factorial(m - k - 1) / factorial(m) for k in range(m)])
+        double = np.array([factorial(k) * factorial(m - k - 2) / (2 * factorial(m - 1)) for k in range(m - 1)])
+        own_part = np.zeros((m, held.shape[1]))
+        for i in range(m):
+            rest = _without(sums, shares[i], held[i])
+            own_part[i] += value * (held[i] - shares[i]) * (single @ rest)
+            for j in range(i + 1, m):
+                both = value * (held[i] - shares[i]) * (held[j] - shares[j]) * (double @ _without(rest, shares[j], held[j]))
+                own_part[i] -= both
+                own_part[j] -= both
+                add(feats[i], feats[j], both[pattern])
+                add(feats[j], feats[i], both[pattern])
+        for f, part in zip(feats, own_part):
+            add(f, f, part[pattern])
 
 
 def approx_tree(t: TreeArrays, X: np.ndarray, phi: np.ndarray) -> None:
@@ -150,19 +157,17 @@ def interactions_fn(trees: list, weights: list[float], num_feature: int):
 
     def run(batches):
         arrays = [TreeArrays(t) for t in trees]
-        m = num_feature + 1
         for b, X in _batches(batches, num_feature):
-            inter = np.zeros((X.shape[0], m, m))
+            inter: dict[tuple[int, int], np.ndarray] = {}
             for t, w in zip(arrays, weights):
-                part = np.zeros_like(inter)
-                interactions_tree(t, X, part)
-                inter += w * part
-            vals = inter.astype(np.float32)
-            r, i, j = np.nonzero(vals)
-            yield pa.RecordBatch.from_arrays(
-                [b.column("owner").take(pa.array(r)), b.column("file_name").take(pa.array(r)),
-                 b.column("row_no").take(pa.array(r)), pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)),
-                 pa.array(vals[r, i, j])],
-                ["owner", "file_name", "row_no", "i", "j", "value"])
+                interactions_tree(t, X, w, inter)
+            for (i, j), values in inter.items():
+                values = values.astype(np.float32)
+                r = pa.array(np.flatnonzero(values))
+                i, j = (num_feature if x < 0 else x for x in (i, j))
+                yield pa.RecordBatch.from_arrays(
+                    [*(b.column(c).take(r) for c in ("owner", "file_name", "row_no")),
+                     pa.array(np.full(len(r), i, np.int32)), pa.array(np.full(len(r), j, np.int32)), pa.array(values).take(r)],
+                    ["owner", "file_name", "row_no", "i", "j", "value"])
 
     return run

@@ -46,6 +46,7 @@ class TreeModel:
     num_feature: int
     feature_names: list[str] = field(default_factory=list)
     weights: list[float] | None = None
+    base: float = 0.0            # margin before any tree
 
     def tree_weight(self, t: int) -> float:
         return 1.0 if self.weights is None else self.weights[t]
@@ -54,7 +55,7 @@ class TreeModel:
         if k <= 0 or k >= len(self.trees):
             return self
         return TreeModel(self.trees[:k], self.num_feature, self.feature_names,
-                         None if self.weights is None else self.weights[:k])
+                         None if self.weights is None else self.weights[:k], self.base)
 
 
 _FNAME = re.compile(r"^f([0-9]+)$")
@@ -140,7 +141,7 @@ def margin_column(model: TreeModel, features: Column) -> Column:
     check_case_size(model)
     parts = [_tree_case(t, features, lambda n, w=model.tree_weight(i): F.lit(n.value * w))
              for i, t in enumerate(model.trees)]
-    total = F.lit(0.0)
+    total = F.lit(float(model.base))
     for p in parts:
         total = total + p
     return total.cast("float")
@@ -249,8 +250,8 @@ def map_column_arrays(col):
     return keys, values, offsets - base
 
 
-def margins(arrays: list[TreeArrays], weights: list[float], X: np.ndarray) -> np.ndarray:
-    total = np.zeros(X.shape[0])
+def margins(arrays: list[TreeArrays], weights: list[float], X: np.ndarray, base: float = 0.0) -> np.ndarray:
+    total = np.full(X.shape[0], base)
     for t, w in zip(arrays, weights):
         total += t.value[t.route(X)] * w
     return total
@@ -265,7 +266,7 @@ def _margin_fn(model: TreeModel, out: str, probability: bool, features: str):
         weights = [model.tree_weight(i) for i in range(len(model.trees))]
         for b in batches:
             keys, values, offsets = map_column_arrays(b.column(features))
-            m = margins(arrays, weights, dense_batch(keys, values, offsets, width)).astype(np.float32)
+            m = margins(arrays, weights, dense_batch(keys, values, offsets, width), model.base).astype(np.float32)
             v = (1.0 / (1.0 + np.exp(-m.astype(np.float64)))).astype(np.float32) if probability else m
             yield pa.RecordBatch.from_arrays(list(b.columns) + [pa.array(v)], names=list(b.schema.names) + [out])
 

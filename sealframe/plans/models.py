@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sealframe.functions.crypto import seal
 from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
-from sealframe.operators.importance import importance, split_value_histogram as _histogram
+from sealframe.operators.importance import importance, refuse_linear, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
 from sealframe.operators.scoring import leaves_column, model_from_rows, with_margin
 from sealframe.operators.trees import NODE_COLUMNS, TREE_BOOSTERS, parse_nodes, render_dumps, tree_rows
@@ -46,7 +47,11 @@ def sealed_matrix(spark: SparkSession, root: str, ring: Keyring, run: str, owner
 def feature_matrix_scan(spark: SparkSession, root: str) -> DataFrame:
     """Sealed LibSVM lines of keyed owners opened as labelled sparse rows."""
     ring = Keyring(table(spark, root, "owners"))
-    return sealed_matrix(spark, root, ring, new_run_dir(spark, "matrix_scan"))
+    run = new_run_dir(spark, "matrix_scan")
+    rows = sealed_matrix(spark, root, ring, f"{run}/lines", accepted_only=False)
+    (rows.groupBy("owner", "file_name").agg(F.count_if(~F.col("ok")).alias("rejected"))  # counts only, no lines
+     .write.parquet(f"{run}/rejected"))
+    return rows.where("ok").select(*MATRIX_COLUMNS)
 
 
 def matrix_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -104,20 +109,35 @@ def feature_matrix_assemble(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trees
 
-def _nodes(spark, root):
-    models = table(spark, root, "models").where(F.col("booster").isin(*TREE_BOOSTERS)).select("model_id")
+def _nodes(spark: SparkSession, root: str, model_ids: list[int] | None = None) -> DataFrame:
+    """Node table of the given models, or of all tree models; asking for a linear model is an error."""
+    models = table(spark, root, "models")
+    if model_ids is not None:
+        refuse_linear(models, model_ids)
+        models = models.where(F.col("model_id").isin(model_ids))
+    models = models.where(F.col("booster").isin(*TREE_BOOSTERS)).select("model_id")
     return parse_nodes(table(spark, root, "tree_dumps")).join(models, "model_id", "left_semi")
 
 
-def trees_to_table(spark: SparkSession, root: str) -> DataFrame:
+def trees_to_table(spark: SparkSession, root: str, model_ids: list[int] | None = None) -> DataFrame:
     """One row per node of every gbtree and dart model's dumps."""
-    return _nodes(spark, root).select(*NODE_COLUMNS)
+    return _nodes(spark, root, model_ids).select(*NODE_COLUMNS)
 
 
-def model_dump(spark: SparkSession, root: str) -> DataFrame:
-    """Each tree rendered back to text from the node table."""
+def model_dump(spark: SparkSession, root: str, sealed_for: str | None = None) -> DataFrame:
+    """Each tree rendered back to text from the node table.
+
+    With ``sealed_for``, the text of every tree is encrypted under that member's key (``dump`` is then
+    binary, bound to its model and tree).
+    """
     stats = tree_rows(table(spark, root, "tree_dumps")).select("model_id", "tree", "with_stats")
-    return render_dumps(_nodes(spark, root).select(*NODE_COLUMNS), stats)
+    dumps = render_dumps(_nodes(spark, root).select(*NODE_COLUMNS), stats)
+    if sealed_for is None:
+        return dumps
+    ring = Keyring(table(spark, root, "owners"))
+    ring.require([sealed_for])
+    place = F.concat_ws(":", F.lit("dump"), "model_id", "tree")
+    return ring.attach(dumps, F.lit(sealed_for)).withColumn("dump", seal(F.col("dump"), F.col("_key"), place)).drop("_key")
 
 
 def inspect_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +146,9 @@ def inspect_model_job(spark: SparkSession, root: str) -> DataFrame:
                                                    "cover", "total_cover")
 
 
-def importance_weight(spark: SparkSession, root: str) -> DataFrame:
-    return importance(_nodes(spark, root)).select("model_id", "feature", "weight")
+def importance_weight(spark: SparkSession, root: str, model_ids: list[int] | None = None) -> DataFrame:
+    """Splits per feature of the given models, or of all tree models."""
+    return importance(_nodes(spark, root, model_ids)).select("model_id", "feature", "weight")
 
 
 def _with_stats(spark, root):
@@ -223,6 +244,15 @@ def predict_contribs(spark: SparkSession, root: str) -> DataFrame:
     return _explained(spark, root, "shap")
 
 
+def predict_contribs_deep(spark: SparkSession, root: str, num_feature: int = 127) -> DataFrame:
+    """SHAP contributions of the one model whose trees are deep."""
+    dumps = table(spark, root, "deep_trees").select(F.lit(0).cast("bigint").alias("model_id"), "tree",
+                                                    F.lit(True).alias("with_stats"), "dump")
+    model = model_from_rows(parse_nodes(dumps).collect(), num_feature)
+    return libsvm_matrix(table(spark, root, "svm_lines")).select(*KEYS, "features").mapInArrow(
+        explain.contribs_fn(model.trees, [1.0] * len(model.trees), num_feature, "shap"), CONTRIB_SCHEMA)
+
+
 def predict_approx_contribs(spark: SparkSession, root: str) -> DataFrame:
     return _explained(spark, root, "approx")
 
@@ -245,8 +275,15 @@ def _sealed_scores(spark, root, name):
 
 
 def score_job(spark: SparkSession, root: str) -> DataFrame:
-    """Sealed LibSVM rows scored with the fixed model; predictions sealed for each caller, then opened."""
-    return _sealed_scores(spark, root, "score_job")
+    """Every owner's sealed LibSVM rows scored with the fixed model; predictions sealed for one caller."""
+    run = new_run_dir(spark, "score_job")
+    owners = [r[0] for r in table(spark, root, "svm_lines").select("owner").distinct().collect()]
+    ring, caller = Keyring.generated(spark, owners), Keyring.generated(spark, ["caller"])
+    model = load_model(spark, root, scoring_model_id(spark, root))
+    rows = sealed_matrix(spark, root, ring, f"{run}/lines")
+    preds = with_margin(rows.select(*KEYS, "features"), model, "prediction", True).select(*KEYS, "prediction")
+    write_sealed(preds, caller, f"{run}/predictions", owner="caller")
+    return open_sealed_table(spark, caller, f"{run}/predictions")
 
 
 def sealed_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -43,12 +43,12 @@ def svm_dataset_of(owner: F.Column) -> F.Column:
 
 
 def upload(spark: SparkSession, specs: DataFrame, owners: DataFrame, csv_lines: DataFrame,
-           svm_lines: DataFrame, base: str, svm_dataset: F.Column | None = None) -> DataFrame:
+           svm_lines: DataFrame | None, base: str, svm_dataset: F.Column | None = None) -> DataFrame:
     """Seal every dataset of ``specs`` under ``base/<dst_path>``; report per dataset.
 
-    Sealed tables replace an earlier table at their destination (Spark's
-    overwrite mode); sealed line files are moved into place from a staging
-    folder, and an existing destination is refused rather than removed.
+    Sealed tables and sealed line files replace what an earlier upload wrote at
+    their destination (Spark's overwrite mode).  Line files name the dataset as
+    their owner, so they open with a keyring of the datasets' keys.
 
     Datasets whose owner has no usable key get status ``no_key`` and nothing is
     written for them.  ``svm_dataset`` names the dataset of each LibSVM line
@@ -95,15 +95,15 @@ def upload(spark: SparkSession, specs: DataFrame, owners: DataFrame, csv_lines:
         svm_dataset = svm_dataset_of(F.col("owner")) if svm_dataset is None else svm_dataset
         lines = svm_lines.withColumn("dataset", svm_dataset).where(F.col("dataset").isin(names))
         numbered = number_lines(lines, blank=BLANK, keep=["line", "dataset"]).persist(StorageLevel.MEMORY_AND_DISK)
-        staging = _join(base, "_staging_lines")
-        seal_lines(numbered, dring, staging, owner_col="dataset")
-        dst = {r["dataset"]: r["dst_path"] for r in xgb}
-        for d in list_dirs(spark, staging):
-            name = d[len("owner="):] if d.startswith("owner=") else None
-            if name in dst:
-                rename_path(spark, _join(staging, d), _join(base, dst[name]))
         for c in numbered.groupBy("dataset").count().collect():
             counts[c["dataset"]] = (int(c["count"]), 0)
+
+        def seal_file(r):
+            seal_lines(numbered.where(F.col("dataset") == r["dataset"]), dring, _join(base, r["dst_path"]),
+                       owner_col="dataset")
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            list(pool.map(seal_file, xgb))
         numbered.unpersist()
 
     out = []
@@ -160,6 +160,14 @@ def upload_job(spark: SparkSession, root: str) -> DataFrame:
                   table(spark, root, "csv_lines"), table(spark, root, "svm_lines"), new_run_dir(spark, "upload"))
 
 
+def bulk_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every sql dataset with a usable owner key sealed at its destination; rows accepted and rejected."""
+    specs = table(spark, root, "dataset_specs").where(F.col("enc_format") == "sql")
+    report = upload(spark, specs, table(spark, root, "owners"), table(spark, root, "csv_lines"), None,
+                    new_run_dir(spark, "bulk_ingest"))
+    return report.where(F.col("status") == "ok").select("dataset", "rows", "rejected")
+
+
 def download_job(spark: SparkSession, root: str) -> DataFrame:
     """accounts and patients sealed per keyed owner, then decrypted to ``<table>_<owner>.dec`` CSV."""
     run = new_run_dir(spark, "download")

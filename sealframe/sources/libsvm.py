@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sealframe.operators.numbering import number_lines
 
-_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NUM = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 BLANK = r"^[ \t]*$"
 MATRIX_COLUMNS = ["owner", "file_name", "row_no", "label", "features"]
 
@@ -24,8 +24,9 @@ def _finite_float(c: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) <= F.lit(3.4028234663852886e38))
 
 
-# a whole line: a label, then index:value tokens, separated by spaces or tabs
-_LINE = f"^[ \\t]*{_NUM}([ \\t]+[0-9]+:{_NUM})*[ \\t]*$"
+# a whole line: a label, then index:value tokens, separated by spaces or tabs; the possessive
+# repeats (++, *+) match any number of tokens without recursion
+_LINE = f"^[ \\t]*+{_NUM}(?:[ \\t]++[0-9]++:{_NUM})*+[ \\t]*+$"
 
 
 def parse_libsvm(numbered: DataFrame, text_col: str = "line") -> DataFrame:

@@ -22,10 +22,15 @@ LINE_RECORD = T.StructType([T.StructField("value", T.StringType()),
 
 
 def seal_lines(numbered: DataFrame, ring: Keyring, path: str, owner_col: str = "owner") -> None:
-    """Write (file_name, idx, total, line, owner) rows as sealed line files under ``path``."""
+    """Write (file_name, idx, total, line, owner) rows as sealed line files under ``path``.
+
+    A line whose owner has no usable key fails the write; none is left out.
+    """
     prefix = F.concat_ws(",", F.col("idx").cast("string"), F.col("total").cast("string"))
-    keyed = ring.attach(numbered.withColumnRenamed(owner_col, "owner"), "owner")
-    record = F.concat(prefix, F.lit(";"), b64(seal(F.col("line"), F.col("_key"), prefix)))
+    keyed = ring.attach(numbered.withColumnRenamed(owner_col, "owner"), "owner", how="left")
+    record = F.when(F.col("_key").isNull(), F.raise_error(
+        F.concat(F.lit("no usable key for owner "), F.coalesce(F.col("owner"), F.lit("NULL"))))
+    ).otherwise(F.concat(prefix, F.lit(";"), b64(seal(F.col("line"), F.col("_key"), prefix))))
     (keyed.select("owner", "file_name", "idx", record.alias("value"))
      .repartitionByRange("owner", "file_name", "idx")
      .sortWithinPartitions("owner", "file_name", "idx")

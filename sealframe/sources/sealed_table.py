@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from sealframe.functions.crypto import open_sealed, seal, try_open
 from sealframe.functions.keyring import Keyring
+from sealframe.workspace import new_run_dir
 
 FORMAT_VERSION = 1
 BLOCK_BYTES = 1 << 20
@@ -89,6 +90,8 @@ def _packer(columns: list[str], names: list[str], block_bytes: int):
             if batch.num_rows == 0:
                 continue
             owners = batch.column(OWNER)
+            if owners.null_count:
+                raise ValueError(f"{owners.null_count} rows have no owner and cannot be sealed")
             data = batch.select(columns).rename_columns(names)
             distinct = pa.compute.unique(owners).to_pylist()
             for owner in distinct:
@@ -382,3 +385,24 @@ def seal_dataframe(df: DataFrame, ring: Keyring, owner: str, path: str, **kw) ->
     """Seal an in-session DataFrame and hand back the opened, verified table."""
     write_sealed(df, ring, path, owner=owner, **kw)
     return open_sealed_table(df.sparkSession, ring, path)
+
+
+def sealed_step(df: DataFrame) -> DataFrame:
+    """Continue from a sealed copy of ``df`` in the shared checkpoint folder.
+
+    Like a reliable checkpoint it cuts the lineage and survives lost executors, but the copy is
+    encrypted under a key that only this session knows.  Being private to the session it needs no
+    manifest; its blocks are still authenticated.
+    """
+    spark, names = df.sparkSession, df.columns
+    ring, path = Keyring.generated(spark, ["session"]), new_run_dir(spark, "steps")
+    safe = [f"c{i}" for i in range(len(names))]
+    tagged = df.select(*[F.col(f"`{c}`").alias(s) for c, s in zip(names, safe)], F.lit("session").alias(OWNER))
+    place = F.concat_ws(":", "block_id", "n_rows")
+    blocks = ring.attach(tagged.mapInArrow(_packer(safe, names, BLOCK_BYTES), BLOCK_SCHEMA), OWNER)
+    (blocks.select(OWNER, "block_id", "n_rows", seal(F.col("payload"), F.col("_key"), place).alias("ct"))
+     .write.parquet(path))
+    stored = ring.attach(spark.read.schema(STORED_SCHEMA).parquet(path), OWNER)
+    payload = open_sealed(F.col("ct"), F.col("_key"), place).alias("payload")
+    return stored.select(OWNER, "block_id", "n_rows", payload).mapInArrow(
+        _unpacker("", None, False, False), df.schema)

@@ -47,19 +47,3 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from there.
-
-    Reliable checkpoints survive the loss of an executor, unlike cached blocks;
-    the plan that follows reads the written copy instead of repeating the steps
-    that produced it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
