@@ -406,3 +406,22 @@ def sealed_step(df: DataFrame) -> DataFrame:
     payload = open_sealed(F.col("ct"), F.col("_key"), place).alias("payload")
     return stored.select(OWNER, "block_id", "n_rows", payload).mapInArrow(
         _unpacker("", None, False, False), df.schema)
+
+
+def sealed_text_step(df: DataFrame, text_col: str) -> DataFrame:
+    """Like ``sealed_step``, but only the text is encrypted, row by row in the JVM.
+
+    Numbers and names stay readable, so a later step reads just the columns it needs.
+    """
+    spark = df.sparkSession
+    ring, path = Keyring.generated(spark, ["session"]), new_run_dir(spark, "steps")
+    text, columns = F.col(text_col), df.columns
+
+    def with_text(rows: DataFrame, value) -> DataFrame:
+        keyed = ring.attach(rows, F.lit("session"))
+        return keyed.withColumn(text_col, value(text, F.col("_key"), F.lit("step"))).select(*columns)
+
+    with_text(df, seal).write.parquet(path)
+    schema = T.StructType([T.StructField(f.name, T.BinaryType()) if f.name == text_col else f for f in df.schema.fields])
+    stored = spark.read.schema(schema).parquet(path)
+    return with_text(stored, lambda *sealed: open_sealed(*sealed).cast("string"))

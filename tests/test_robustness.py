@@ -17,7 +17,7 @@ from sealframe.plans import insights, models, transfer
 from sealframe.sources.csv_records import csv_scan
 from sealframe.sources.libsvm import libsvm_matrix
 from sealframe.sources.sealed_lines import open_lines, seal_lines
-from sealframe.sources.sealed_table import open_sealed_table, sealed_step, write_sealed
+from sealframe.sources.sealed_table import open_sealed_table, sealed_step, sealed_text_step, write_sealed
 
 
 def test_long_fields_and_lines(spark):
@@ -53,6 +53,15 @@ def test_steps_are_not_readable_on_disk(spark, monkeypatch, tmp_out):
     assert stored.where(F.expr("position(binary('made-up') IN ct) > 0 OR hex(ct) LIKE '%6D6164652D7570%'")).count() == 0
 
 
+def test_text_steps_are_not_readable_on_disk(spark, monkeypatch, tmp_out):
+    monkeypatch.setattr("sealframe.sources.sealed_table.new_run_dir", lambda *_: f"{tmp_out}/steps")
+    df = spark.createDataFrame([(n, None if n == 3 else f"made-up secret {n}") for n in range(50)], "n int, text string")
+    assert sealed_text_step(df, "text").orderBy("n").collect() == df.collect()
+    stored = spark.read.parquet(f"{tmp_out}/steps")
+    assert dict(stored.dtypes)["text"] == "binary"
+    assert stored.where("hex(text) LIKE '%6D6164652D7570%'").count() == 0
+
+
 def _matrix(spark, rows=600):
     pick = np.random.default_rng(3)
     x = pick.integers(0, 6, (rows, 5)).astype(float)
