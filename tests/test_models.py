@@ -259,3 +259,22 @@ def test_large_models_score_in_arrow_batches_with_the_same_values(spark, monkeyp
     large = {r.row_no: (r.m, r.p) for r in scoring.with_margin(scoring.with_margin(df, model, "m"), model, "p", True)
              .collect()}
     assert small == large
+
+
+def test_training_depends_on_neither_the_size_of_indices_nor_other_groups(spark):
+    from sealframe.operators.training import train_groups
+    samples, labels = _toy()
+    far = [{f * 3_000_000 + 10: v for f, v in s.items()} for s in samples]
+    p = BoostParams(rounds=2, max_depth=2)
+    near, far = (fit(spark, matrix(spark, s, labels), p)[0] for s in (samples, far))
+    shape = lambda b, by=lambda f: f: [{k: (by(n.feature) if n.yes > 0 else -1, n.thr, n.leaf) for k, n in t.nodes.items()}
+                                       for t in b.trees]
+    assert shape(near) == shape(far, lambda f: (f - 10) // 3_000_000)
+
+    own = matrix(spark, samples, labels)
+    both = own.unionByName(matrix(spark, samples[:150], [1 - y for y in labels[:150]]).withColumn("owner", F.lit("other")))
+    _, edges, binned = fit(spark, both, p, group_col="owner")
+    grouped = train_groups(binned, edges, p, {"o": None, "other": None, "absent": None})
+    assert shape(grouped["o"]) == shape(near) and grouped["o"].losses == pytest.approx(near.losses)
+    assert shape(grouped["other"]) != shape(near)
+    assert all(n.leaf == 0 for t in grouped["absent"].trees for n in t.nodes.values())
