@@ -4,8 +4,9 @@ Each round starts from the current margins: every task computes the logistic
 gradients ``g`` and hessians ``h`` of its rows and sums, per feature pair, the
 second-order statistics ``Σ g x_j``, ``Σ h x_j`` and ``Σ h x_j x_k`` (absent
 features count as 0).  These sums are merged by ``groupBy().sum()`` and are the
-only data that reach the driver: ``(width + 1)²`` numbers per round, however
-many rows there are.
+only data that reach the driver, however many rows there are.  Features are
+numbered by those that occur, and taken ``BLOCK`` at a time: with more features a
+round makes one such pass per block, each from the margins the last one left.
 
 On the driver the round then walks the coordinates in order over that fixed
 quadratic model: first the bias moves by ``-eta G/H``, then each feature weight
@@ -26,14 +27,14 @@ from sealframe.operators.scoring import map_column_arrays
 
 SUMS_SCHEMA = "i int, j int, v double"
 MIN_HESS = 1e-5
-# Cross sums are a dense (width + 1)² matrix per task; wider matrices need a sparse layout.
-MAX_WIDTH = 4096
+# features whose cross sums are taken in one pass: a dense (BLOCK + 1)² matrix per task
+BLOCK = 2048
 # rows densified at a time inside a task
 ROWS_PER_CHUNK = 2048
 
 
-def _sums_fn(w: np.ndarray, bias: float, width: int, with_loss: bool):
-    """mapInArrow: per task, the round's sums as (i, j, value) rows.
+def _sums_fn(seen: np.ndarray, w: np.ndarray, bias: float, start: int, width: int, with_loss: bool):
+    """mapInArrow: per task, the sums of ``width`` features from the ``start``-th of ``seen`` on as (i, j, value) rows.
 
     Index ``width`` stands for the bias (a constant feature of 1); ``(-1, 0)``
     carries the summed loss and ``(-1, 1)`` the row count.
@@ -45,15 +46,17 @@ def _sums_fn(w: np.ndarray, bias: float, width: int, with_loss: bool):
         q = np.zeros((width + 1, width + 1))
         gx = np.zeros(width + 1)
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_PER_CHUNK):
-                b = whole.slice(start, ROWS_PER_CHUNK)
+            for at in range(0, whole.num_rows, ROWS_PER_CHUNK):
+                b = whole.slice(at, ROWS_PER_CHUNK)
                 n = b.num_rows
                 keys, values, offsets = map_column_arrays(b.column("features"))
                 rows = np.repeat(np.arange(n), np.diff(offsets))
+                places = np.searchsorted(seen, keys)
+                margin = np.bincount(rows, values * w[places], n) + bias
+                here = (places >= start) & (places < start + width)
                 X = np.zeros((n, width + 1))
-                X[rows, keys] = values
+                X[rows[here], places[here] - start] = values[here]
                 X[:, width] = 1.0
-                margin = X[:, :width] @ w + bias
                 label = np.asarray(b.column("label").cast(pa.float32()).fill_null(0), dtype=np.float64)
                 y = (label == 1.0).astype(np.float64)
                 p = 1.0 / (1.0 + np.exp(-margin))
@@ -74,9 +77,10 @@ def _sums_fn(w: np.ndarray, bias: float, width: int, with_loss: bool):
     return run
 
 
-def _round_sums(matrix: DataFrame, w: np.ndarray, bias: float, width: int, with_loss: bool = False):
+def _round_sums(matrix: DataFrame, seen: np.ndarray, w: np.ndarray, bias: float, start: int, width: int,
+                with_loss: bool = False):
     """(Σ g x, Σ h x xᵀ, logloss) over all rows for the current weights."""
-    rows = (matrix.select("label", "features").mapInArrow(_sums_fn(w, bias, width, with_loss), SUMS_SCHEMA)
+    rows = (matrix.select("label", "features").mapInArrow(_sums_fn(seen, w, bias, start, width, with_loss), SUMS_SCHEMA)
             .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())
     gx = np.zeros(width + 1)
     q = np.zeros((width + 1, width + 1))
@@ -92,19 +96,14 @@ def _round_sums(matrix: DataFrame, w: np.ndarray, bias: float, width: int, with_
     return gx, q, (loss / n if n else 0.0)
 
 
-def matrix_width(matrix: DataFrame) -> int:
-    r = matrix.agg(F.max(F.array_max(F.map_keys("features")))).collect()[0][0]
-    return int(r) + 1 if r is not None else 0
-
-
 def coordinate_round(w: np.ndarray, bias: float, gx: np.ndarray, q: np.ndarray, eta: float,
-                     reg_lambda: float) -> tuple[np.ndarray, float]:
-    """One cyclic pass over bias then features 0..width-1 on the round's quadratic model."""
+                     reg_lambda: float, with_bias: bool = True) -> tuple[np.ndarray, float]:
+    """One cyclic pass over the bias, if it takes part, then all features on the quadratic model."""
     width = len(w)
     w = w.copy()
     delta = np.zeros(width + 1)
     g_b, h_b = gx[width], q[width, width]
-    if h_b >= MIN_HESS:
+    if with_bias and h_b >= MIN_HESS:
         delta[width] = -eta * g_b / h_b
     for j in range(width):
         h_j = q[j, j]
@@ -120,15 +119,14 @@ def coordinate_round(w: np.ndarray, bias: float, gx: np.ndarray, q: np.ndarray,
 def fit_linear(matrix: DataFrame, rounds: int = 5, eta: float = 0.5, reg_lambda: float = 0.0):
     """Returns (weights by feature seen, bias, logloss after the last round)."""
     matrix = matrix.select("label", "features").persist()
-    width = matrix_width(matrix)
-    if width > MAX_WIDTH:
-        raise ValueError(f"linear booster supports at most {MAX_WIDTH} features, got {width}")
-    seen = [int(r[0]) for r in matrix.select(F.explode(F.map_keys("features"))).distinct().collect()]
-    w = np.zeros(width)
+    seen = np.array(sorted(r[0] for r in matrix.select(F.explode(F.map_keys("features"))).distinct().collect()), np.int64)
+    w = np.zeros(len(seen))
     bias = 0.0
     for _ in range(rounds):
-        gx, q, _ = _round_sums(matrix, w, bias, width)
-        w, bias = coordinate_round(w, bias, gx, q, eta, reg_lambda)
-    _, _, loss = _round_sums(matrix, w, bias, width, with_loss=True)
+        for start in range(0, max(1, len(seen)), BLOCK):
+            part = slice(start, start + BLOCK)
+            gx, q, _ = _round_sums(matrix, seen, w, bias, start, len(w[part]))
+            w[part], bias = coordinate_round(w[part], bias, gx, q, eta, reg_lambda, with_bias=start == 0)
+    _, _, loss = _round_sums(matrix, seen, w, bias, 0, 0, with_loss=True)
     matrix.unpersist()
-    return {f: float(w[f]) for f in sorted(seen)}, float(bias), loss
+    return dict(zip(seen.tolist(), w.tolist())), float(bias), loss

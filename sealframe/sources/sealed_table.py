@@ -376,11 +376,6 @@ def open_sealed_table(spark: SparkSession, ring: Keyring, path: str, *, owners:
     return rows
 
 
-def sealed_schema(spark: SparkSession, ring: Keyring, path: str, owners: list[str] | None = None) -> T.StructType:
-    headers = read_manifest(spark, ring, path, owners)
-    return T.StructType.fromJson(json.loads(next(iter(headers.values()))["schema"]))
-
-
 def seal_dataframe(df: DataFrame, ring: Keyring, owner: str, path: str, **kw) -> DataFrame:
     """Seal an in-session DataFrame and hand back the opened, verified table."""
     write_sealed(df, ring, path, owner=owner, **kw)

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import struct
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sealframe.sources.sealed_table import OWNER
+from sealframe.functions.keyring import Keyring
+from sealframe.sources.sealed_table import OWNER, open_blocks, read_manifest
 
 _HEAD = ">qi"  # block id, row count
 _HEAD_SIZE = 12
@@ -24,30 +26,32 @@ def _to_record(row):
     return (int(row["block_id"]) >> 32, bytearray(struct.pack(_HEAD, row["block_id"], row["n_rows"]) + bytes(row["ct"])))
 
 
-def export_sequencefiles(spark: SparkSession, sealed_path: str, out: str, owner: str,
+def export_sequencefiles(spark: SparkSession, ring: Keyring, sealed_path: str, out: str, owner: str,
                          partitions: int | None = None) -> DataFrame:
     """Copy a sealed table's blocks of ``owner`` into ``out/data/part-NNNNN`` SequenceFiles.
 
-    Returns one row per part file written: file_name, records, rows (the
-    authenticated row counts of its blocks).  Partition i writes part-i.
+    Returns one row per part file written: file_name, records, rows (those of the blocks that the
+    owner's key opens; an altered block fails).  Partition i writes part-i.  ``out/schema`` holds the
+    table's schema as JSON text.
     """
+    headers = read_manifest(spark, ring, sealed_path, [owner])
+    opened = open_blocks(spark, ring, sealed_path, headers).where(F.col("payload").isNotNull()).select(
+        "block_id", F.col("n_rows").alias("_opened"))
     blocks = (spark.read.parquet(f"{sealed_path}/data").where(F.col(OWNER) == owner)
-              .select("block_id", "n_rows", "ct"))
-    rdd = blocks.rdd.map(_to_record)
+              .select("block_id", "n_rows", "ct").join(opened, "block_id"))
+    rdd = blocks.rdd.map(lambda row: (_to_record(row), row["_opened"]))
     if partitions is not None:
         rdd = rdd.repartition(partitions)
-    rdd = rdd.cache()
+    rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
     def stats(i, it):
-        recs = rows = 0
-        for _, value in it:
-            recs += 1
-            rows += struct.unpack(_HEAD, bytes(value[:_HEAD_SIZE]))[1]
-        yield (f"part-{i:05d}", recs, rows)
+        rows = [n for _, n in it]
+        yield (f"part-{i:05d}", len(rows), sum(rows))
 
     counts = rdd.mapPartitionsWithIndex(stats).collect()
-    rdd.saveAsSequenceFile(f"{out}/data")
+    rdd.map(lambda pair: pair[0]).saveAsSequenceFile(f"{out}/data")
     rdd.unpersist()
+    spark.createDataFrame([(headers[owner]["schema"],)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/schema")
     spark.read.parquet(f"{sealed_path}/_manifest").where(F.col(OWNER) == owner) \
         .write.mode("overwrite").parquet(f"{out}/_manifest")
     return spark.createDataFrame(counts, "file_name string, records bigint, rows bigint")
@@ -58,13 +62,6 @@ def _parse(kv):
     return (block_id, n_rows, bytearray(kv[1][_HEAD_SIZE:]))
 
 
-def _part_files(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("part-")]
-
-
 def import_sequencefiles(spark: SparkSession, path: str, dst: str, owner: str) -> None:
     """Turn SequenceFile records back into a sealed table's ``data/`` (empty files add nothing)."""
     rdd = spark.sparkContext.sequenceFile(f"{path}/data/part-*",
@@ -72,5 +69,6 @@ def import_sequencefiles(spark: SparkSession, path: str, dst: str, owner: str) -
     schema = T.StructType([T.StructField("block_id", T.LongType()), T.StructField("n_rows", T.IntegerType()),
                            T.StructField("ct", T.BinaryType())])
     blocks = spark.createDataFrame(rdd.map(_parse), schema).withColumn(OWNER, F.lit(owner))
-    blocks.write.mode("overwrite").partitionBy(OWNER).parquet(f"{dst}/data")
+    # SequenceFiles may hold blocks in any order, a sealed table's files hold them in rising order
+    blocks.sortWithinPartitions("block_id").write.mode("overwrite").partitionBy(OWNER).parquet(f"{dst}/data")
     spark.read.parquet(f"{path}/_manifest").write.mode("overwrite").parquet(f"{dst}/_manifest")
