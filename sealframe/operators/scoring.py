@@ -6,7 +6,7 @@ to ``yes``, any other present value to ``no`` and an absent feature to
 an absent one to ``yes``.
 
 A model is a small driver-side object compiled from its node table (its size
-is the model's, checked against ``MAX_MODEL_NODES``).  Scoring in SQL turns each
+is the model's).  Scoring in SQL turns each
 tree into one nested ``CASE`` over ``features[f]``, which stays inside
 whole-stage code generation; explanations use ``TreeArrays`` with NumPy over
 Arrow batches.
@@ -21,7 +21,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODEL_NODES = 2_000_000
 # above this many nodes the CASE expressions grow too large for code generation
 MAX_CASE_NODES = 20_000
 
@@ -85,15 +84,11 @@ def model_from_rows(rows, num_feature: int, feature_names: list[str] | None = No
             if f != "Leaf" and f not in names and not _FNAME.match(f):
                 names[f] = unmapped_from + len([k for k in names if names[k] >= unmapped_from])
     trees: dict[int, dict[int, Node]] = {}
-    count = 0
 
     def ref(x):
         return None if x is None else int(str(x).rsplit("-", 1)[1])
 
     for r in rows:
-        count += 1
-        if count > MAX_MODEL_NODES:
-            raise ValueError("model too large to compile on the driver")
         t = trees.setdefault(int(r["Tree"]), {})
         nid = int(r["Node"])
         if r["Feature"] == "Leaf":
@@ -273,6 +268,31 @@ def _margin_fn(model: TreeModel, out: str, probability: bool, features: str):
     return run
 
 
+def _leaves_fn(model: TreeModel, out: str, features: str):
+    width = max([model.num_feature] + [n.feature + 1 for t in model.trees for n in t.values() if n.feature is not None])
+
+    def run(batches):
+        import pyarrow as pa
+        arrays, ids = [TreeArrays(t) for t in model.trees], [np.array(sorted(t), np.int32) for t in model.trees]
+        for b in batches:
+            X = dense_batch(*map_column_arrays(b.column(features)), width)
+            leaves = np.stack([i[t.route(X)] for t, i in zip(arrays, ids)], 1)
+            offsets = np.arange(b.num_rows + 1, dtype=np.int32) * len(arrays)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaves.ravel()))],
+                                             names=[*b.schema.names, out])
+
+    return run
+
+
+def with_leaves(df: DataFrame, model: TreeModel, out: str = "leaves", features: str = "features") -> DataFrame:
+    """Add the node id of the leaf reached in each tree as an array column, for models of any size."""
+    if sum(len(t) for t in model.trees) <= MAX_CASE_NODES:
+        return df.withColumn(out, leaves_column(model, F.col(features)))
+    from pyspark.sql import types as T
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.ArrayType(T.IntegerType()))])
+    return df.mapInArrow(_leaves_fn(model, out, features), schema)
+
+
 def with_margin(df: DataFrame, model: TreeModel, out: str = "margin", probability: bool = False,
                 features: str = "features") -> DataFrame:
     """Add the model's margin (or probability) as a float column ``out``.

@@ -11,7 +11,7 @@ from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
 from sealframe.operators.importance import importance, refuse_linear, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
-from sealframe.operators.scoring import leaves_column, model_from_rows, with_margin
+from sealframe.operators.scoring import model_from_rows, with_leaves, with_margin
 from sealframe.operators.trees import NODE_COLUMNS, TREE_BOOSTERS, parse_nodes, render_dumps, tree_rows
 from sealframe.sources.libsvm import MATRIX_COLUMNS, libsvm_matrix, parse_libsvm
 from sealframe.sources.sealed_lines import open_lines, seal_lines
@@ -90,20 +90,37 @@ def check_feature_names(names: list[str], width: int) -> None:
         raise ValueError(f"feature names may not contain [, ] or <: {bad}")
 
 
-def assemble_features(df: DataFrame, columns: list[str], label: F.Column, types: list[str] | None = None) -> DataFrame:
-    """Columns to (label, features map<int,float>) with NULL values absent; names and types in metadata."""
-    check_feature_names(columns, len(columns))
+def mapped_names(feature_map: DataFrame, width: int) -> tuple[list[str], list[str]]:
+    """Names and types of ``width`` features by index from one model's map, which must name each once."""
+    rows = feature_map.select("feat_index", "name", "ftype").distinct().orderBy("feat_index").limit(width + 1).collect()
+    if [r["feat_index"] for r in rows] != list(range(width)):
+        raise ValueError(f"the feature map does not name each of {width} features once")
+    check_feature_names([r["name"] for r in rows], width)
+    return [r["name"] for r in rows], [r["ftype"] for r in rows]
+
+
+def assemble_features(df: DataFrame, columns: list[str], label: F.Column, feature_map: DataFrame | None = None) -> DataFrame:
+    """Columns to (label, features map<int,float>) with NULL values absent; names and types in metadata.
+
+    Features are called like their columns unless ``feature_map`` gives them other names and types.
+    """
+    names, types = mapped_names(feature_map, len(columns)) if feature_map is not None else (columns, ["q"] * len(columns))
+    check_feature_names(names, len(columns))
     entries = F.map_from_arrays(F.array(*[F.lit(i) for i in range(len(columns))]),
                                 F.array(*[F.col(c).cast("float") for c in columns]))
-    meta = {"feature_names": columns, "feature_types": types or ["q"] * len(columns)}
+    meta = {"feature_names": names, "feature_types": types}
     return df.select("*", label.cast("float").alias("label"),
                      F.map_filter(entries, lambda k, v: v.isNotNull()).alias("features", metadata=meta))
 
 
-def feature_matrix_assemble(spark: SparkSession, root: str) -> DataFrame:
-    """patients' clinical columns as a named sparse matrix, label classification - 1."""
+def feature_matrix_assemble(spark: SparkSession, root: str, model_id: int | None = None) -> DataFrame:
+    """patients' clinical columns as a named sparse matrix, label classification - 1.
+
+    With ``model_id`` the features take the names of that model's feature map, which is checked first.
+    """
     pat = table(spark, root, "patients")
-    m = assemble_features(pat, CLINICAL, F.col("classification") - 1)
+    names = None if model_id is None else table(spark, root, "feature_maps").where(F.col("model_id") == model_id)
+    m = assemble_features(pat, CLINICAL, F.col("classification") - 1, names)
     return m.select("patient_id", "label", "features")
 
 
@@ -226,7 +243,7 @@ def predict_tree_limit(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
 
 def predict_leaf(spark: SparkSession, root: str) -> DataFrame:
     model, rows = _scored(spark, root)
-    return rows.select(*KEYS, leaves_column(model, F.col("features")).alias("leaves"))
+    return with_leaves(rows.select(*KEYS, "features"), model).select(*KEYS, "leaves")
 
 
 CONTRIB_SCHEMA = "owner string, file_name string, row_no bigint, contribs array<float>"

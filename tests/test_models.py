@@ -261,6 +261,29 @@ def test_large_models_score_in_arrow_batches_with_the_same_values(spark, monkeyp
     assert small == large
 
 
+def test_large_models_report_the_same_leaves(spark, monkeypatch):
+    from sealframe.operators import scoring
+    model = model_from_rows(ROWS, 3)
+    df = matrix(spark, SAMPLES).select("row_no", "features")
+    leaves = lambda: {r.row_no: r.leaves for r in scoring.with_leaves(df, model).collect()}
+    small = leaves()
+    monkeypatch.setattr(scoring, "MAX_CASE_NODES", 0)
+    assert leaves() == small
+
+
+def test_feature_maps_are_checked(spark):
+    from sealframe.plans.models import assemble_features
+    df = spark.createDataFrame([(1, 2.0, None)], "y int, a double, b double")
+    made = lambda *names: spark.createDataFrame([(n, name, "q") for n, name in enumerate(names)],
+                                                "feat_index int, name string, ftype string")
+    good = assemble_features(df, ["a", "b"], F.col("y"), made("x", "z"))
+    assert good.schema["features"].metadata["feature_names"] == ["x", "z"]
+    assert good.collect()[0].features == {0: 2.0}
+    for names in (("x", "x"), ("x", "z[0]"), ("x",), ("x", "y", "z")):
+        with pytest.raises(ValueError):
+            assemble_features(df, ["a", "b"], F.col("y"), made(*names))
+
+
 def test_training_depends_on_neither_the_size_of_indices_nor_other_groups(spark):
     from sealframe.operators.training import train_groups
     samples, labels = _toy()
