@@ -37,7 +37,8 @@ def chunk_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     class Chunks(dict):
         def __missing__(self, chunk: str) -> bytes:
             body = chunk.rstrip(CUT_OFF)
-            if len(body) < len(chunk) and body and body[-1].isalpha():
+            # a letter whose lower case ends in an accent stays with the punctuation after it
+            if len(body) < len(chunk) and body and body[-1].lower().isalpha():
                 ids = self[body] + self[chunk[len(body):]]
             elif chunk.isascii() and chunk.isalpha():
                 low = chunk.lower()
