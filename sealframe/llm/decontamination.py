@@ -66,7 +66,7 @@ def _search(items: list[tuple[int, list[str]]], rate: float):
                 places.setdefault(f" {' '.join(piece)} ", []).append((n, offset))
         automaton = ahocorasick.Automaton()
         for piece, where in places.items():
-            automaton.add_word(piece, (len(piece), where))
+            automaton.add_word(piece, (piece.count(" "), where))
         automaton.make_automaton()
         for batch in slices(batches):
             rows = []
@@ -75,9 +75,12 @@ def _search(items: list[tuple[int, list[str]]], rate: float):
                 split: list[str] = []
                 found: dict[int, tuple[int, int]] = {}
                 seen = set()
-                for end, (length, where) in automaton.iter(joined):
+                counted = spaces = 0  # hits come in the order of their ends, so each stretch is counted once
+                for end, (inside, where) in automaton.iter(joined):
                     split = split or joined.split()
-                    at = joined.count(" ", 0, end - length + 1)
+                    spaces += joined.count(" ", counted, end + 1)
+                    counted = end + 1
+                    at = spaces - inside
                     for n, offset in where:
                         start = at - offset
                         if (n, start) in seen or found.get(n, (1,))[0] == 0:
