@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 
 BUCKETS = 1 << 16
+STEP = 0.6  # of the scorer's fit, before it shrinks with the slopes met so far
 EDGES = " \t.,;:!?\"'()[]*#$%&|"
 SYMBOLS = "*#$%&|!~^_=<>{}\\"
 INSULTS = {"idiot", "moron", "loser", "clown", "scum"}
@@ -82,7 +83,7 @@ def reliability(votes: np.ndarray, counts: np.ndarray, known: dict[int, tuple[fl
     return unfit, rates
 
 
-def fit_linear(rows: list[dict[int, float]], target: np.ndarray, sparsity: float = 3e-4, rounds: int = 200) -> tuple[np.ndarray, float]:
+def fit_linear(rows: list[dict[int, float]], target: np.ndarray, sparsity: float = 3e-4, rounds: int = 300) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic scorer whose uninformative weights are exactly zero."""
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     bucket = np.array([b for r in rows for b in r], np.int64)
@@ -94,11 +95,11 @@ def fit_linear(rows: list[dict[int, float]], target: np.ndarray, sparsity: float
         off = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target) / len(rows)
         slope = np.bincount(bucket, value * off[row], BUCKETS)
         squares += slope ** 2
-        step = 0.3 / np.sqrt(squares)
+        step = STEP / np.sqrt(squares)
         moved = weights - step * slope
         weights = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         square += off.sum() ** 2
-        offset -= 0.3 / np.sqrt(square) * off.sum()
+        offset -= STEP / np.sqrt(square) * off.sum()
     return weights, offset
 
 
