@@ -9,7 +9,7 @@ from sealframe.llm.components import components
 
 
 def near(a, b):
-    """Whether two different strings are one edit apart."""
+    """Whether two different strings or lists of words are one edit apart."""
     if abs(len(a) - len(b)) > 1:
         return False
     if len(a) == len(b):
@@ -31,6 +31,9 @@ def expected(docs):
     for n, (place, line) in enumerate(places):
         if len(line) >= 16 and any(len(x) >= 16 and near(line, x) for _, x in places[:n]):
             continue
+        words = line.split()
+        if len(words) >= 8 and any(len(x.split()) >= 8 and near(words, x.split()) for _, x in places[:n]):
+            continue
         seen.append(place)
     for doc, text in docs:
         out[doc] = None if text is None else "\n".join(
@@ -54,6 +57,25 @@ def test_dedup_lines_equals_brute_force(spark):
     assert got == expected(docs)
 
 
+def test_dedup_lines_with_one_word_edited_equals_brute_force(spark):
+    pick = random.Random(5)
+    word = lambda: pick.choice(["river", "house", "green", "morning", "bread", "quiet"]) + str(pick.randrange(3))
+    lines = []
+    for size in [6, 7, 8, 9, 10, 15, 16, 17, 23, 24, 25, 33, 60] * 3:
+        lines.append(line := [word() for _ in range(size)])
+        for _ in range(5):
+            at, kind = pick.randrange(size), pick.randrange(5)
+            lines.append([line[:at] + line[at + 1:], line[:at] + ["another"] + line[at:], line[:at] + [line[at]] + line[at:],
+                          line[:at] + [word() + "changed"] + line[at + 1:], line[:at // 2] + ["two"] + line[at // 2:at] + line[at + 1:]][kind])
+    pick.shuffle(lines)
+    docs = [(n, "\n".join(map(" ".join, lines[n * 3:n * 3 + 3]))) for n in range(len(lines) // 3)]
+    docs += [(1000 + n, f"order number {n * 7919} was sent to the customer on monday") for n in range(50)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(frame).collect()}
+    assert got == expected(docs)
+    assert [got[1000 + n] for n in range(50)] == [docs[-50][1]] + [""] * 49
+
+
 def test_dedup_lines_odd_rows(spark):
     long = "z" * 300_000 + " end"
     rows = [(5, "same line here\nown"), (5, "same line here\nown"), (None, "same line here"), (7, long), (8, long[:-1] + "t")]
