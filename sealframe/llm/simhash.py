@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.llm.common import saved, signed
+from sealframe.llm.common import doc_key, saved, signed
 from sealframe.llm.components import components
 
 SEED = 42
@@ -49,13 +49,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return signed(sum(1 << bit for bit in np.flatnonzero(2 * ones > len(hashes)).tolist()))
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every row."""
+def fingerprint_of(text_col: str, shingle: int) -> Column:
+    """The signed 64-bit fingerprint of a text column."""
     @F.pandas_udf("bigint")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t if isinstance(t, str) else None, shingle) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), simhash(F.col(text_col)).alias("fp"))
+    return simhash(F.col(text_col)).alias("fp")
+
+
+def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and signed 64-bit ``fp`` of every row."""
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), fingerprint_of(text_col, shingle))
 
 
 class LinkingTree:
@@ -162,6 +167,14 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
 
+def _members(rows: DataFrame, key: Column, radius: int) -> DataFrame:
+    """Each fingerprint ``fp`` of ``rows`` with the smallest ``key`` of its rows, ``first``, and its ``component``."""
+    distinct = saved(rows.groupBy("fp").agg(F.min(key).alias("first")), "distinct")
+    groups = components(near_links(distinct.select("fp"), radius))
+    return distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Each row's ``doc_id``, ``fp`` and ``component_id``, the smallest id reachable over near fingerprints.
@@ -171,20 +184,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col:
     columns are ignored.  An empty table gives an empty table.
     """
     rows = saved(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")
-    groups = components(near_links(distinct.select("fp"), radius))
-    member = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    member = _members(rows, F.col("doc_id"), radius)
     smallest = member.groupBy("component").agg(F.min("first").alias("component_id"))
     named = member.join(smallest, "component").select("fp", "component_id")
     return rows.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with only the document of smallest ``doc_id`` of each near-duplicate group, columns as they are.
+    """``docs`` with exactly one row of each near-duplicate group, columns as they are.
 
-    Of rows that repeat that id all stay when their texts are in the same group.
+    The row of smallest ``doc_id`` stays, one without an id only if the whole group has none.  Among
+    different texts under that id, a hash of the text decides; of rows equal in id and text, one stays.
     """
-    kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+    key = doc_key("doc_id", "text")
+    rows = docs.select(F.col("doc_id").isNull().alias("_no_id"), *key, fingerprint_of("text", shingle))
+    members = _members(rows, F.struct("_no_id", "_id", "_hash"), radius)
+    kept = members.groupBy("component").agg(F.min("first").alias("at")).select("at._id", "at._hash")
+    named = docs.select("*", *key).join(kept, ["_id", "_hash"], "left_semi")
+    return named.dropDuplicates(["_id", "_hash"]).select(*docs.columns)

@@ -131,6 +131,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    first, second, third = (" ".join(f"{name}{n}" for n in range(40)) for name in ("oak", "elm", "fir"))
+    rows = [(1, first), (1, first), (1, second), (2, second), (None, third), (None, third), (None, first), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (1, second), (None, third), (3, None)], key=str)
+
+
 def test_links_span_all_groups_in_every_sharding(spark, monkeypatch):
     pick = random.Random(6)
     values = [pick.getrandbits(64) for _ in range(60)]
