@@ -1,5 +1,6 @@
 """Quality, language, licences and benchmark matches on small made-up texts."""
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_licences_by_canonical_wording(spark):
     assert licenses.find_licenses(docs.limit(0), known).count() == 0
 
 
+def test_licence_texts_inside_documents(spark):
+    texts = {file.stem: file.read_text() for file in licenses.TEXT_FOLDER.glob("*.txt")} | licenses.TEXTS
+    names = sorted(texts)
+    rows = [(n, f"Some Title\n\nCopyright 2020 Someone\n\n{texts[name]}\nmore words") for n, name in enumerate(names)]
+    wrapped = "\n".join(textwrap.wrap(texts["MIT"], 50))
+    rows += [(100, f"import this\n\n{wrapped}\n{wrapped}\nend"), (101, texts["MIT"][:-20]), (102, texts["BSD-3-Clause"].replace("2. ", "* ").replace("1. ", "* ").replace("3. ", "* "))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.line, r.license_id) for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect())
+    second = 2 + wrapped.count("\n") + 1
+    assert got == [(n, 4, name) for n, name in enumerate(names)] + [
+        (100, 2, "MIT"), (100, second, "MIT"), (102, -1, "BSD-3-Clause"), (102, 0, "BSD-3-Clause")]
+
+
 def test_language_evidence_is_fused(spark):
     german, english = ["der", "die", "und", "nicht", "haus", "strasse"], ["the", "and", "house", "street", "not", "with"]
     docs = [(n, sentences(n, words=w), lang, "s", 1) for n in range(20) for lang, w in (("de", german), ("en", english))]
