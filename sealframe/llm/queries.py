@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.llm import decontamination, language_id, licenses, line_dedup, nearest, packing, quality, resharding, simhash
+from sealframe.llm import (bpe, decontamination, fill_middle, language_id, licenses, line_dedup, nearest, packing, quality,
+                           resharding, simhash, tiered_packing)
 from sealframe.sources.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -77,3 +78,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's probabilities of being damaged or abusive, and whether it is kept."""
     docs = table(spark, sf_dir, "documents")
     return quality.classify(docs, quality.train(docs, reviews(spark, sf_dir))).select("doc_id", "damaged", "abusive", "keep")
+
+
+def fill_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, as digests."""
+    return fill_middle.fill_middle_digests(table(spark, sf_dir, "documents"))
+
+
+def tiered_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into windows of 512, 1,024 and 2,048 tokens."""
+    return tiered_packing.pack_tiers(table(spark, sf_dir, "documents"), bpe.vocabulary("byte_bpe_50k.tiktoken"))
