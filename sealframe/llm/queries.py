@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.llm import (bpe, decontamination, fill_middle, language_id, licenses, line_dedup, nearest, packing, quality,
-                           resharding, simhash, tiered_packing)
+                           resharding, simhash, tiered_packing, token_alignment)
 from sealframe.sources.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -88,3 +88,9 @@ def fill_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tiered_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into windows of 512, 1,024 and 2,048 tokens."""
     return tiered_packing.pack_tiers(table(spark, sf_dir, "documents"), bpe.vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenisers correspond in all documents."""
+    files = map(bpe.vocabulary, ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.alignment_scores(table(spark, sf_dir, "documents"), *files)
