@@ -3,7 +3,7 @@
 Each piece of text belongs to the shortest window that holds it.  Long windows are opened first, each by
 a piece of its own tier, and their gaps are filled from the shorter tiers: with one or two pieces that fit
 exactly if there are any, else with the longest that fits, and at the very end by cutting a piece.  So every
-window comes out full.  A task keeps at most one unfinished window, and ever fewer tasks join those.
+window comes out full.  A task keeps at most one unfinished window, and groups of those are joined until one is left.
 """
 
 from __future__ import annotations
@@ -91,11 +91,11 @@ def fill_windows(pieces: Iterable[Piece], windows: tuple[int, ...]) -> Iterator[
 
 
 def _packer(read: Callable[[pa.RecordBatch], Iterator[Piece]], windows: tuple[int, ...], level: int) -> Callable:
-    """Rows of one task to placed pieces; those of an unfinished window keep their ids for the next level."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one task or group to placed pieces; those of an unfinished window keep their ids for the next level."""
+    def pack(batches: Iterable[pa.RecordBatch], group: int | None = None) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task = level << 24 | TaskContext.get().partitionId()
+        task = level << 24 | (TaskContext.get().partitionId() if group is None else group)
         made = dict.fromkeys([0, *windows], 0)
         tiers = [0, *sorted(windows)]
 
@@ -150,6 +150,15 @@ def _carried(batch: pa.RecordBatch) -> Iterator[Piece]:
         yield d, s, np.frombuffer(raw, "<u4"), t
 
 
+def _joiner(windows: tuple[int, ...], level: int) -> Callable:
+    pack = _packer(_carried, windows, level)
+
+    def join(key: tuple[pa.Scalar, ...], unfinished: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(pack(unfinished.to_batches(), key[0].as_py()))
+
+    return join
+
+
 def pack_tiers(docs: DataFrame, ranks: bytes, windows: tuple[int, ...] = WINDOWS, end_id: int = 1,
                step_tokens: int = 1 << 16, fan_in: int = 64, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise documents, append ``end_id`` to each, and pack all tokens into windows of the given lengths.
@@ -171,8 +180,8 @@ def pack_tiers(docs: DataFrame, ranks: bytes, windows: tuple[int, ...] = WINDOWS
         unfinished = rest.select("sequence_id").distinct().count()
         if unfinished <= 1:
             break
-        joined = rest.repartition(-(-unfinished // fan_in), F.xxhash64("sequence_id"))
-        rows = saved(joined.mapInArrow(_packer(_carried, windows, level), schema), "windows")
+        group = F.pmod(F.xxhash64("sequence_id"), F.lit(-(-unfinished // fan_in)))
+        rows = saved(rest.groupBy(group).applyInArrow(_joiner(windows, level), schema), "windows")
         full, level = full.unionByName(rows.where("window > 0").drop("ids")), level + 1
     last = F.lit(max(windows)).alias("window")
     return _with_steps(full.unionByName(rest.select(*[last if c == "window" else c for c in full.columns])), step_tokens)
