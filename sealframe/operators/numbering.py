@@ -60,6 +60,40 @@ def running_totals(df: DataFrame, group: list[str], order: str | list[str], sums
     return out.drop(*drop)
 
 
+def state_before(df: DataFrame, group: list[str], order: str, from_false: Column, from_true: Column, name: str) -> DataFrame:
+    """Add the boolean state in which each row is met when every row may change it.
+
+    ``from_false`` and ``from_true`` say in which state a row leaves what it meets in either state; a
+    group starts with false.  ``df`` must be hash-partitioned by ``group`` and ``_chunk``, as ``dedupe_lines``
+    leaves it.  A row either fixes the state, turns it round or keeps it, so the state after some rows is
+    that of the last fixing one, turned round as often as later rows say.  Each chunk of rows is
+    itself such a change, and those of a group's chunks are combined in the same way.
+    """
+    def changes(rows: DataFrame, keys: list[str], by: str) -> tuple[DataFrame, Column]:
+        """Rows with running changes before them, and the state they meet if their partition starts with ``_entry``."""
+        order_by = Window.partitionBy(*keys).orderBy(by)
+        turns = F.sum(F.col("_turns").cast("bigint")).over(order_by.rowsBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumn("_turned", turns)
+        rows = rows.withColumn("_fix", F.when(F.col("_fixes"), F.struct(F.col(by).alias("at"), F.col("_to").alias("to"), "_turned")))
+        rows = rows.withColumn("_last", F.max("_fix").over(order_by.rowsBetween(Window.unboundedPreceding, -1)))
+        return rows, state(F.col("_last"), F.col("_turned") - F.col("_turns").cast("bigint"))
+
+    def state(last: Column, turned: Column) -> Column:
+        odd = (turned - F.coalesce(last["_turned"], F.lit(0))) % 2 == 1
+        return F.coalesce(last["to"], F.col("_entry")) != odd
+
+    keys = [*group, "_chunk"]
+    rows = df.withColumns({"_fixes": from_false == from_true, "_turns": from_false & ~from_true, "_to": from_false})
+    rows, met = changes(rows, keys, order)
+    whole = rows.groupBy(*keys).agg(F.max("_fix").alias("_f"), F.max("_turned").alias("_t"))
+    odd = (F.col("_t") - F.coalesce(F.col("_f._turned"), F.lit(0))) % 2 == 1
+    whole = whole.select(*keys, F.col("_f").isNotNull().alias("_fixes"), (F.col("_f").isNull() & odd).alias("_turns"),
+                         (F.col("_f.to") != odd).alias("_to"), F.lit(False).alias("_entry"))
+    whole, start = changes(whole, group, "_chunk")
+    return (rows.join(whole.select(*keys, start.alias("_start")), keys).withColumnRenamed("_start", "_entry")
+            .withColumn(name, met).drop("_fixes", "_turns", "_to", "_turned", "_fix", "_last", "_entry"))
+
+
 def dedupe_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
                  chunk: int = CHUNK) -> DataFrame:
     """One row per (file, line number), hash-partitioned by (file, chunk) with ``_chunk`` added.

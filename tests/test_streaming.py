@@ -1,10 +1,12 @@
 """Continuous CSV ingest: restarts resume exactly once and match the batch ingest."""
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from sealframe.plans import ingest
 from sealframe.plans.ingest import ingest_sql
-from sealframe.streaming.csv_ingest import LANDING_SCHEMA, _batch_writer, ingest_report, start_csv_ingest
+from sealframe.streaming.csv_ingest import LANDING_SCHEMA, _batch_writer, ingest_report, open_ingested, start_csv_ingest
 from sealframe.workspace import new_run_dir
 
 # made-up keys for the test's two owners
@@ -45,6 +47,8 @@ def test_restarts_resume_and_match_batch_counts(spark):
     want = {r.dataset: (r.rows, r.rejected) for r in batch.collect()}
     assert {k: v[1:] for k, v in got.items()} == want == {"ds_a": (5, 1), "ds_b": (2, 0)}
     assert got["ds_a"][0] == 2 and got["ds_b"][0] == 1
+    assert sorted(map(tuple, open_ingested(spark, out, specs, owners, "ds_a").collect())) == [
+        (1, "x"), (2, "multi\nline"), (3, "z"), (4, "w"), (5, "5.5")]
 
 
 def test_replayed_batch_rewrites_the_same_output(spark):
@@ -56,3 +60,26 @@ def test_replayed_batch_rewrites_the_same_output(spark):
     write(batch, 0)
     got = ingest_report(spark, out).where(F.col("dataset") == "ds_a").collect()[0]
     assert (got.files, got.rows, got.rejected) == (1, 3, 1)
+    assert open_ingested(spark, out, specs, owners, "ds_a").count() == 3
+
+
+def test_replay_completes_a_batch_that_broke_off(spark, monkeypatch):
+    owners, specs = frames(spark)
+    out = new_run_dir(spark, "broken")
+    batch = spark.createDataFrame([*FILES[0], *FILES[1]], LANDING_SCHEMA)
+    write = _batch_writer(specs.withColumn("schema_line", F.regexp_replace("schema_line", "id", F.col("dataset"))), owners, out)
+    whole, reached = ingest.write_sealed, []
+
+    def breaking(rows, ring, path, **options):
+        reached.append(path)
+        if len(reached) == 2:
+            raise OSError("made up for the test: the cluster went away")
+        return whole(rows, ring, path, **options)
+
+    monkeypatch.setattr(ingest, "write_sealed", breaking)
+    with pytest.raises(OSError):
+        write(batch, 0)
+    write(batch, 0)
+    specs = specs.withColumn("schema_line", F.regexp_replace("schema_line", "id", F.col("dataset")))
+    assert [open_ingested(spark, out, specs, owners, d).count() for d in ("ds_a", "ds_b")] == [3, 2]
+    assert {r.dataset: r.rows for r in ingest_report(spark, out).collect()} == {"ds_a": 3, "ds_b": 2}
