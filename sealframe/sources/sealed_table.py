@@ -224,7 +224,7 @@ def seal_blocks(blocks: DataFrame, ring: Keyring, path: str, schema: T.StructTyp
                 earlier: Headers | None = None) -> dict:
     """Encrypt packed blocks (``_owner, block_id, n_rows, stats, payload``) and write data, then manifest."""
     spark = blocks.sparkSession
-    write = "w" + uuid.uuid4().hex[:31]
+    write = new_write()
     keyed = ring.attach(blocks, OWNER, how="left").withColumn(WRITE, F.lit(write))
     # a keyless owner's block meets raise_error instead of being written in clear
     ct = F.when(F.col("_key").isNull(),
@@ -262,6 +262,19 @@ def manifest_aad() -> Column:
     return F.concat_ws(":", F.lit("manifest"), WRITE, OWNER, "kind", F.coalesce(F.col("part").cast("string"), F.lit("")))
 
 
+def header_text(owner: str, rows: int, schema: T.StructType, padding_col: str | None, batch: str | None, earlier: Headers) -> str:
+    """The manifest header of a write of ``owner`` that comes after ``earlier`` ones."""
+    mine = {w: h for (w, o), h in earlier.items() if o == owner}
+    return json.dumps({"version": FORMAT_VERSION, "owner": owner, "schema": schema.json(), "rows": rows,
+                       "padding": padding_col, "batch": batch,
+                       "number": 1 + max((h["number"] for h in earlier.values()), default=0),
+                       "after": sorted(set(mine) - {w for h in mine.values() for w in h["after"]})}, sort_keys=True)
+
+
+def new_write() -> str:
+    return "w" + uuid.uuid4().hex[:31]
+
+
 def _write_manifest(spark: SparkSession, ring: Keyring, path: str, write: str, schema: T.StructType,
                     padding_col: str | None, named: list[str] | None, mode: str, batch: str | None,
                     earlier: Headers) -> dict:
@@ -271,15 +284,7 @@ def _write_manifest(spark: SparkSession, ring: Keyring, path: str, write: str, s
     totals = {r[OWNER]: int(r["rows"]) for r in parts.groupBy(OWNER).agg(F.sum("rows").alias("rows")).collect()}
     for o in named or []:
         totals.setdefault(o, 0)
-    number = 1 + max((h["number"] for h in earlier.values()), default=0)
-
-    def latest(owner: str) -> list[str]:
-        mine = {w: h for (w, o), h in earlier.items() if o == owner}
-        return sorted(set(mine) - {w for h in mine.values() for w in h["after"]})
-
-    headers = [(o, json.dumps({"version": FORMAT_VERSION, "owner": o, "schema": schema.json(), "rows": n,
-                               "padding": padding_col, "batch": batch, "number": number, "after": latest(o)}, sort_keys=True))
-               for o, n in sorted(totals.items())]
+    headers = [(o, header_text(o, n, schema, padding_col, batch, earlier)) for o, n in sorted(totals.items())]
     head_df = spark.createDataFrame(headers, f"{OWNER} string, body string").select(
         OWNER, F.lit("header").alias("kind"), F.lit(None).cast("int").alias("part"), "body")
     part_df = parts.select(OWNER, F.lit("part").alias("kind"), "part",
@@ -309,7 +314,11 @@ def read_manifest(spark: SparkSession, ring: Keyring, path: str, owners: list[st
         raise PermissionError(f"no usable key for owner(s): {', '.join(sorted(missing))}")
     rows = opened.where(F.col("_key").isNotNull()).select(
         WRITE, OWNER, open_sealed(F.col("ct"), F.col("_key"), manifest_aad()).cast("string").alias("body")).collect()
-    headers = {(r[WRITE], r[OWNER]): json.loads(r["body"]) for r in rows}
+    return counted_headers({(r[WRITE], r[OWNER]): json.loads(r["body"]) for r in rows}, path)
+
+
+def counted_headers(headers: Headers, path: str) -> Headers:
+    """The headers of writes that count, after checking that none is gone."""
     gone = {w for (_, o), h in headers.items() for w in h["after"] if (w, o) not in headers}
     if gone:
         raise TamperError(f"sealed table {path} lacks the write(s) {', '.join(sorted(gone))}")
