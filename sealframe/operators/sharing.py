@@ -1,4 +1,4 @@
-"""Column-level sealing, whole-file sealing and dataset signatures.
+"""Column-level sealing and whole-file sealing.
 
 * ``seal_columns``: chosen columns encrypted per row under the row owner's key,
   bound to column name and row id; other columns stay queryable in clear.  A
@@ -6,9 +6,6 @@
   original type is kept in the field metadata.
 * ``seal_files``: whole files encrypted under their owner's key, bound to
   their path.
-* ``dataset_digest``: an order-independent digest of a table's canonical rows
-  (a sum of SHA-256 values in four 64-bit lanes, so repeated rows count), which
-  is then sealed under the owner's key as its signature.
 """
 
 from __future__ import annotations
@@ -75,38 +72,3 @@ def open_files(spark: SparkSession, ring: Keyring, path: str) -> DataFrame:
     sealed = spark.read.parquet(path)
     keyed = ring.attach(sealed, "owner")
     return keyed.select("path", "owner", open_sealed(F.col("ct"), F.col("_key"), F.col("path")).alias("content"))
-
-
-def canonical_row(df: DataFrame) -> Column:
-    """Canonical text of a row: JSON of all columns in order, null kept distinct from empty."""
-    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
-
-
-def dataset_digest(df: DataFrame, group: str) -> DataFrame:
-    """Per group: rows and a digest independent of row order and partitioning."""
-    h = F.sha2(canonical_row(df), 256)
-    lanes = [F.conv(F.substring(h, 16 * i + 1, 16), 16, 10).cast("decimal(20,0)") for i in range(4)]
-    sums = df.select(F.col(group).alias("_g"), *[l.alias(f"_l{i}") for i, l in enumerate(lanes)]) \
-        .groupBy("_g").agg(F.count(F.lit(1)).alias("rows"), *[F.sum(f"_l{i}").alias(f"_s{i}") for i in range(4)])
-    mod = F.lit(str(2 ** 64)).cast("decimal(38,0)")
-    folded = [F.lpad(F.conv(F.pmod(F.col(f"_s{i}"), mod).cast("string"), 10, 16), 16, "0") for i in range(4)]
-    digest = F.sha2(F.concat_ws(":", F.col("rows").cast("string"), *folded), 256)
-    return sums.select(F.col("_g").alias(group), "rows", digest.alias("digest"))
-
-
-def sign_digests(digests: DataFrame, ring: Keyring, owner_col: str = "owner") -> DataFrame:
-    """Seal each digest under its owner's key: the stored signature."""
-    keyed = ring.attach(digests, owner_col)
-    return keyed.select(owner_col, "rows", seal(F.col("digest"), F.col("_key"),
-                                                F.concat(F.lit("signature:"), F.col(owner_col))).alias("signature"))
-
-
-def verify_digests(signatures: DataFrame, digests: DataFrame, ring: Keyring, owner_col: str = "owner") -> DataFrame:
-    """owner, rows, verified: the recomputed digest equals the signed one."""
-    keyed = ring.attach(signatures.select(owner_col, "signature"), owner_col)
-    signed = keyed.select(owner_col, open_sealed(F.col("signature"), F.col("_key"),
-                                                 F.concat(F.lit("signature:"), F.col(owner_col))).cast("string")
-                          .alias("signed"))
-    return (digests.join(signed, owner_col, "full")
-            .select(owner_col, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                    F.coalesce(F.col("signed") == F.col("digest"), F.lit(False)).alias("verified")))
