@@ -16,14 +16,16 @@ from sealframe.sources.tables import table
 def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     scorers = quality.train(docs, queries.reviews(spark, sf_dir))
-    return quality.classify(docs, scorers).where("keep").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # columns may be called like the classifier's own
+    return quality.classify(rows, scorers).where("keep").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; one that consisted of repeats alone goes, empty ones stay."""
-    done = line_dedup.dedup_lines(docs)
+    done = line_dedup.dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     left = done.where("lines_removed = 0 OR text RLIKE '\\\\S'")
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint").alias("n_chars")}
+    return left.select(*[new.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def doc_key(id_col: str, text_col: str) -> list[Column]:
             F.xxhash64(F.col(text_col)).alias("_hash")]
 
 
+def free_prefix(df: DataFrame) -> str:
+    """Underscores with which no column of ``df`` begins, for helper columns that clash with none."""
+    prefix = "_"
+    while any(c.startswith(prefix) for c in df.columns):
+        prefix += "_"
+    return prefix
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.llm.common import slices
+from sealframe.llm.common import broadcast_if_small, saved, slices
 
 WORD_BREAK = re.compile(r"[\W_]+")
 ITEMS_AT_ONCE = 20_000
@@ -127,5 +127,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2, id_co
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2) -> DataFrame:
     """``docs`` without those that contain a benchmark item; a row without an id goes if any such row does."""
-    hits = contaminated(docs, benchmark, rate).select(F.col("doc_id").alias("_hit")).distinct()
+    hits = saved(contaminated(docs, benchmark, rate).select(F.col("doc_id").alias("_hit")).distinct(), "benchmark_hits")
+    hits = broadcast_if_small(hits)  # few ids: documents stay where they are
     return docs.join(hits, docs["doc_id"].eqNullSafe(hits["_hit"]), "left_anti")

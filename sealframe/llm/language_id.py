@@ -2,7 +2,7 @@
 
 The text gives likelihoods under byte trigram models.  The language declared in the markup and the
 suffix of the address are weighed by how often they go with each language in the collection, and each
-host has a prior that leans on its domain, the domain on its suffix, and the suffix on all pages.
+host has a prior that leans on its domain, and the domain on all pages.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def trigrams(text: str) -> np.ndarray:
 def train_text_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[list[str], np.ndarray]:
     """Languages in name order and the log-probability of each trigram bucket under each.
 
-    Counts cover all documents with a language; null texts and languages are passed over.
+    Counts cover all documents with a language; null texts and languages are passed over.  Without any
+    such document there are no languages, and pages get none.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -53,8 +54,6 @@ def train_text_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     found = docs.select(lang_col, text_col).mapInArrow(count, "lang string, bucket int, n bigint")
     counts = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # at most BUCKETS rows a language
     languages = sorted(counts["lang"].unique())
-    if not languages:
-        raise ValueError("no document has both a text and a language")
     table = np.full((BUCKETS, len(languages)), 0.5)
     table[counts["bucket"], [languages.index(x) for x in counts["lang"]]] += counts["n"]
     return languages, np.log(table / table.sum(0))
@@ -77,12 +76,12 @@ def evidence(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str,
                 seen = np.bincount(trigrams(ENTITY.sub(" ", TAG.sub(" ", HIDDEN.sub(" ", html)))), minlength=BUCKETS)
                 used = np.flatnonzero(seen)
                 log = TEXT_WEIGHT * (seen[used] @ table[used])
-                logs.append(log - (log.max() + np.log(np.exp(log - log.max()).sum())))
+                logs.append(log - (log.max() + np.log(np.exp(log - log.max()).sum())) if languages else log)
             columns = [pa.array(c, pa.string()) for c in zip(*told)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *map(pa.array, np.array(logs).T)],
                                              names=["page_id", "declared", "host", "domain", "suffix", *names])
 
-    schema = "page_id bigint, declared string, host string, domain string, suffix string, " + ", ".join(f"{n} double" for n in names)
+    schema = ", ".join(["page_id bigint, declared string, host string, domain string, suffix string", *(f"{n} double" for n in names)])
     return pages.select(F.col(id_col).cast("bigint"), url_col, html_col).mapInArrow(read, schema)
 
 
@@ -91,11 +90,16 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
     """``page_id``, ``lang``, its ``probability``, ``text_lang``, ``declared`` and ``host`` of every row.
 
     A page without text, address or declaration is judged by what it has left, in the end by the shares
-    of languages among all pages; ties go to the first language by name.  Null ids stay null, repeated
+    of languages among all pages; ties go to the first language by name.  If the model knows no language, all
+    are null.  Null ids stay null, repeated
     rows come back as often as they occur, other columns are ignored, an empty table gives an empty one.
     """
     languages = model[0]
     each = range(len(languages))
+    if not languages:
+        unknown = {"lang": "string", "probability": "double", "text_lang": "string"}
+        return evidence(pages, model, id_col, url_col, html_col).select(
+            "page_id", *[F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()], "declared", "host")
     seen = saved(evidence(pages, model, id_col, url_col, html_col), "language_evidence")
     shares = [F.sum(F.exp(f"t{n}")) for n in each]
 
@@ -110,9 +114,8 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], id_col: str
     everywhere = [(overall[n] or 0.0) + 1.0 for n in each]
     base = [F.lit(x / sum(everywhere)) for x in everywhere]
     # the chain of priors is worked out on one row per host, then joined to the pages once
-    hosts = (level(["host", "domain", "suffix"], "h").where("host IS NOT NULL")
-             .join(level(["domain"], "d"), "domain").join(level(["suffix"], "s"), "suffix"))
-    prior = smoothed("h", smoothed("d", smoothed("s", base)))
+    hosts = level(["host", "domain"], "h").where("host IS NOT NULL").join(level(["domain"], "d"), "domain")
+    prior = smoothed("h", smoothed("d", base))
     hosts = hosts.select("host", *[F.log(p).alias(f"p{n}") for n, p in enumerate(prior)])
 
     def likelihood(key: str, prefix: str) -> DataFrame:

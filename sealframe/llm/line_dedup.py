@@ -174,9 +174,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             out.append(("\n".join(left), len(split) - len(left)))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    named = docs.withColumns({f"_{k}": c for k, c in zip(("doc", "digest"), doc_key(id_col, text_col))})
-    joined = named.join(kept, (F.col("_doc") == kept["_id"]) & (F.col("_digest") == kept["_hash"]), "left")
-    done = joined.withColumn("_new", keep(F.col(text_col), F.col("_kept")))
-    cols: list[Column] = [F.col("_new.text").alias(c) if c == text_col else F.col(c)
+    # whole rows travel as one column, so that their names clash with none of the helper columns
+    named = docs.select(F.struct("*").alias("_row"), *doc_key(id_col, text_col))
+    joined = named.join(kept, ["_id", "_hash"], "left")
+    done = joined.withColumn("_new", keep(F.col(f"_row.`{text_col}`"), F.col("_kept")))
+    cols: list[Column] = [F.col("_new.text").alias(c) if c == text_col else F.col(f"_row.`{c}`")
                           for c in docs.columns if c != "lines_removed"]
     return done.select(*cols, F.col("_new.removed").alias("lines_removed"))

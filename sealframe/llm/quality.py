@@ -17,13 +17,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealframe.llm.common import free_prefix
 
 BUCKETS = 1 << 16
 STEP = 0.6  # of the scorer's fit, before it shrinks with the slopes met so far
 EDGES = " \t.,;:!?\"'()[]*#$%&|"
 SYMBOLS = "*#$%&|!~^_=<>{}\\"
-INSULTS = {"idiot", "moron", "loser", "clown", "scum"}
-CONTEMPT = {"stupid", "pathetic", "disgusting", "worthless", "trash"}
+# Common English words for people one despises, and for what one despises; reviews and the scorer's own words go further.
+INSULTS = set("""airhead bastard bigot bimbo blockhead bonehead bozo buffoon bum cretin clown coward creep crybaby degenerate dimwit
+dipshit douchebag dullard dumbass dummy dunce freak freeloader fraud halfwit hypocrite idiot imbecile jackass jerk knucklehead leech
+liar loser lowlife lunatic maggot meathead misfit moron nitwit numbskull nutcase oaf parasite pig prick psycho punk rat retard scum
+scumbag simpleton sleazebag slob snake sucker thug troll twit vermin weasel weirdo whiner wimp wretch""".split())
+CONTEMPT = set("""abysmal brainless clueless contemptible crap deluded deplorable despicable disgraceful disgusting dumb filth filthy
+foul garbage gross gutless hateful hideous hopeless idiotic ignorant imbecilic inept insufferable laughable loathsome moronic nasty
+nauseating obnoxious pathetic pitiful repulsive revolting rotten rubbish shameful shameless sickening spineless stupid trash trashy
+ugly useless vile vulgar witless worthless wretched""".split())
 # The heuristics by kind of fault: a measure of the text and the value from which it votes "unfit".
 VOTERS = {
     "damaged": {"symbols": 0.2, "odd_ends": 0.15, "capitals": 0.3, "repeats": 0.1, "sameness": 0.6},
@@ -149,7 +157,9 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, sample: int = 6000,
         return pd.DataFrame(out, columns=["votes", "buckets", "weights"])
 
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(F.broadcast(picked), "_doc")
-    rows = texts.select(*kinds, describe("_text").alias("d")).select(*kinds, "d.*").limit(2 * sample).collect()
+    # an id that occurs with several texts gives one of them
+    texts = texts.groupBy("_doc", *kinds).agg(F.min(F.struct(F.xxhash64("_text"), "_text"))["_text"].alias("_text"))
+    rows = texts.select(*kinds, describe("_text").alias("d")).select(*kinds, "d.*").collect()
     if not rows:
         return {kind: ({}, -10.0) for kind in kinds}
     hashed = [dict(zip(r["buckets"], r["weights"])) for r in rows]
@@ -179,7 +189,7 @@ def classify(docs: DataFrame, scorers: dict[str, tuple[dict[int, float], float]]
             out.append([float(1 / (1 + np.exp(-np.clip(s, -50, 50)))) if distinct else 0.0 for s in sums])
         return pd.DataFrame(out, columns=kinds)
 
-    kept = [c for c in docs.columns if c not in (*kinds, "keep")]
-    scored = docs.select(*kept, score(text_col).alias("_score"))
-    clean = ~F.greatest(*[F.col(f"_score.{k}") for k in kinds], F.lit(0.0)).__ge__(0.5)
-    return scored.select(*kept, *[F.col(f"_score.{k}").alias(k) for k in kinds], clean.alias("keep"))
+    kept, made = [c for c in docs.columns if c not in (*kinds, "keep")], free_prefix(docs) + "score"
+    scored = docs.select(*kept, score(text_col).alias(made))
+    clean = ~F.greatest(*[F.col(f"{made}.{k}") for k in kinds], F.lit(0.0)).__ge__(0.5)
+    return scored.select(*kept, *[F.col(f"{made}.{k}").alias(k) for k in kinds], clean.alias("keep"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sealframe.llm.common import free_prefix
 from sealframe.workspace import new_run_dir
 
 BLOCKS = 32_768  # over all old shards together; their statistics and places are small tables
@@ -83,24 +84,25 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, id_col: str = "doc_id"
     size 1, rows without an old shard count as shard 0, and repeated rows each get a slot.  Columns named
     like the added ones are replaced.  An empty table gives an empty table.
     """
+    p = free_prefix(docs)
     keep = [c for c in docs.columns if c not in ("size", "shard", "slot")]
     old = F.coalesce(F.col(old_shard).cast("int"), F.lit(0))
     count = max(1, docs.select(old.alias("o")).distinct().count())
     block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(max(1, BLOCKS // count))).cast("int")
     sized = docs.select(*keep, (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("bigint").alias("size"),
-                        old.alias("_old"), block.alias("_block"))
-    stats = sized.groupBy("_old", "_block").agg(F.count("*"), F.sum("size")).collect()
+                        old.alias(f"{p}old"), block.alias(f"{p}block"))
+    stats = sized.groupBy(f"{p}old", f"{p}block").agg(F.count("*"), F.sum("size")).collect()
     places = docs.sparkSession.createDataFrame(place_blocks([tuple(r) for r in stats], shards),
-                                               "_old int, _block int, shard int, _first bigint")
-    placed = sized.join(F.broadcast(places), ["_old", "_block"])  # at most BLOCKS rows
+                                               f"{p}old int, {p}block int, shard int, {p}first bigint")
+    placed = sized.join(F.broadcast(places), [f"{p}old", f"{p}block"])  # at most BLOCKS rows
     path = path or new_run_dir(docs.sparkSession, "shards")
-    moved = placed.where("_old <> shard")
-    moved.withColumn("_to", F.col("shard")).hint("rebalance", F.col("_to")).write.partitionBy("_to").parquet(path)
+    moved = placed.where(f"{p}old <> shard")
+    moved.withColumn(f"{p}to", F.col("shard")).hint("rebalance", F.col(f"{p}to")).write.partitionBy(f"{p}to").parquet(path)
     rewritten = docs.sparkSession.read.schema(moved.schema).parquet(path).select(*placed.columns)
-    rows = placed.where("_old = shard").unionByName(rewritten)
+    rows = placed.where(f"{p}old = shard").unionByName(rewritten)
     # counted within blocks, so that no task sorts a whole shard
-    within = Window.partitionBy("_old", "_block").orderBy("_order")
-    return (rows.select(*(keep if columns is None else columns), "size", "shard", "_old", "_block", "_first",
-                        F.col(id_col).alias("_order"))
-            .withColumn("slot", F.col("_first") + F.row_number().over(within) - 1)
-            .drop("_old", "_block", "_first", "_order"))
+    within = Window.partitionBy(f"{p}old", f"{p}block").orderBy(f"{p}order")
+    return (rows.select(*(keep if columns is None else columns), "size", "shard", f"{p}old", f"{p}block", f"{p}first",
+                        F.col(id_col).alias(f"{p}order"))
+            .withColumn("slot", F.col(f"{p}first") + F.row_number().over(within) - 1)
+            .drop(f"{p}old", f"{p}block", f"{p}first", f"{p}order"))

@@ -200,5 +200,5 @@ def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     rows = docs.select(F.col("doc_id").isNull().alias("_no_id"), *key, fingerprint_of("text", shingle))
     members = _members(rows, F.struct("_no_id", "_id", "_hash"), radius)
     kept = members.groupBy("component").agg(F.min("first").alias("at")).select("at._id", "at._hash")
-    named = docs.select("*", *key).join(kept, ["_id", "_hash"], "left_semi")
-    return named.dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    named = docs.select(F.struct("*").alias("_row"), *key).join(kept, ["_id", "_hash"], "left_semi")
+    return named.dropDuplicates(["_id", "_hash"]).select("_row.*")
