@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sealframe.operators.feature_names import check_data
+
 # above this many nodes the CASE expressions grow too large for code generation
 MAX_CASE_NODES = 20_000
 
@@ -286,6 +288,7 @@ def _leaves_fn(model: TreeModel, out: str, features: str):
 
 def with_leaves(df: DataFrame, model: TreeModel, out: str = "leaves", features: str = "features") -> DataFrame:
     """Add the node id of the leaf reached in each tree as an array column, for models of any size."""
+    check_data(df, model.feature_names, features)
     if sum(len(t) for t in model.trees) <= MAX_CASE_NODES:
         return df.withColumn(out, leaves_column(model, F.col(features)))
     from pyspark.sql import types as T
@@ -300,7 +303,9 @@ def with_margin(df: DataFrame, model: TreeModel, out: str = "margin", probabilit
     Models up to ``MAX_CASE_NODES`` nodes become SQL ``CASE`` expressions that
     stay in generated code; larger ones are scored over Arrow batches with the
     same routing and the same summation order, so both give the same values.
+    Data with other feature names than the model's are refused.
     """
+    check_data(df, model.feature_names, features)
     if sum(len(t) for t in model.trees) <= MAX_CASE_NODES:
         m = margin_column(model, F.col(features))
         return df.withColumn(out, sigmoid(m) if probability else m)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sealframe.functions.crypto import seal
 from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
+from sealframe.operators.feature_names import check_data
 from sealframe.operators.importance import importance, refuse_linear, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
 from sealframe.operators.scoring import model_from_rows, with_leaves, with_margin
@@ -199,6 +200,28 @@ def validate_features(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("model_id", issue.isNull().alias("valid"), issue.alias("issue"))
 
 
+def feature_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Each model with a feature map beside the one made just before it: would it take that one's data?
+
+    Missing are names that the model expects and the data lack, unexpected those it does not know.
+    """
+    entries = table(spark, root, "feature_maps").dropDuplicates(["model_id", "feat_index"])
+    ordered = F.array_sort(F.collect_list(F.struct("feat_index", "name")))
+    names = entries.groupBy("model_id").agg(F.transform(ordered, lambda e: e["name"]).alias("names"))
+    place = F.struct("created_at", "model_id")
+    models = table(spark, root, "models").join(names, "model_id").select(
+        "model_id", "names", place.alias("place"), F.to_date("created_at").alias("day"))
+    # the model before is one of the same day or the last of an earlier day, so no window holds all models
+    days = models.groupBy("day").agg(F.max("place").alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("earlier"))
+    before = F.coalesce(F.lag("place").over(Window.partitionBy("day").orderBy("place")), "earlier")["model_id"]
+    pairs = models.join(days, "day").select("model_id", "names", before.alias("data_model_id")).where("data_model_id IS NOT NULL")
+    both = pairs.join(names.select(F.col("model_id").alias("data_model_id"), F.col("names").alias("data")), "data_model_id")
+    return both.select("model_id", "data_model_id", (F.col("names") == F.col("data")).alias("accepted"),
+                       F.array_sort(F.array_except("names", "data")).alias("missing"),
+                       F.array_sort(F.array_except("data", "names")).alias("unexpected"))
+
+
 # ---------------------------------------------------------------- scoring
 
 def scoring_model_id(spark: SparkSession, root: str) -> int:
@@ -252,6 +275,7 @@ INTERACTION_SCHEMA = "owner string, file_name string, row_no bigint, i int, j in
 
 def _explained(spark, root, method):
     model, rows = _scored(spark, root)
+    check_data(rows, model.feature_names)
     weights = [model.tree_weight(i) for i in range(len(model.trees))]
     return rows.select(*KEYS, "features").mapInArrow(
         explain.contribs_fn(model.trees, weights, model.num_feature, method), CONTRIB_SCHEMA)
@@ -276,6 +300,7 @@ def predict_approx_contribs(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_interactions(spark: SparkSession, root: str) -> DataFrame:
     model, rows = _scored(spark, root)
+    check_data(rows, model.feature_names)
     weights = [model.tree_weight(i) for i in range(len(model.trees))]
     return rows.select(*KEYS, "features").mapInArrow(
         explain.interactions_fn(model.trees, weights, model.num_feature), INTERACTION_SCHEMA)

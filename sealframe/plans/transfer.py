@@ -11,6 +11,7 @@ of Spark jobs grows with it, never with the data.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from sealframe.operators.typed import checked_records, parse_schema_line, typed_
 from sealframe.plans.ingest import QUARANTINE_COLUMNS
 from sealframe.sources.libsvm import BLANK
 from sealframe.sources.sealed_lines import seal_lines
-from sealframe.sources.sealed_table import open_sealed_table, seal_dataframe, write_sealed
+from sealframe.sources.sealed_table import SessionTable, open_sealed_table, write_sealed
 from sealframe.sources.tables import list_dirs, rename_path, table
 from sealframe.workspace import new_run_dir
 
@@ -163,11 +164,46 @@ def upload_job(spark: SparkSession, root: str) -> DataFrame:
 def bulk_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every sql dataset with a usable owner key sealed at its destination; rows accepted and rejected."""
     specs = table(spark, root, "dataset_specs").where(F.col("enc_format") == "sql")
-    report = upload(spark, specs, table(spark, root, "owners"), table(spark, root, "csv_lines"), None,
-                    new_run_dir(spark, "bulk_ingest"))
+    base = new_run_dir(spark, "bulk_ingest")
+    report = upload(spark, specs, table(spark, root, "owners"), table(spark, root, "csv_lines"), None, base)
+    report.where(F.col("status") != "ok").select("dataset", "status").write.parquet(f"{base}/refused")
     return report.where(F.col("status") == "ok").select("dataset", "rows", "rejected")
 
 
+def export_datasets(spark: SparkSession, specs: DataFrame, owners: DataFrame, base: str, out: str) -> DataFrame:
+    """Open what ``upload`` sealed under ``base`` and write each dataset to ``<out>/<dataset>.dec``: dataset, rows."""
+    ring = Keyring(owners)
+    keyed = set(ring.owners())
+    found = [r for r in specs.select("dataset", "owner", "schema_line", "dst_path").collect() if r["owner"] in keyed]
+    dring = ring.renamed({r["dataset"]: r["owner"] for r in found})
+    dring.owners()
+
+    def lines(r) -> DataFrame:
+        df = open_sealed_table(spark, dring, _join(base, r["dst_path"]), owners=[r["dataset"]], with_position=True)
+        return df.select(F.lit(r["dataset"]).alias("dataset"), F.col("_pos").alias("line_no"),
+                         table_csv(df, [c for c in df.columns if c != "_pos"]).alias("line"))
+
+    tables = [r for r in found if r["schema_line"] is not None]  # others have no table: all their records were refused
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        frames = list(pool.map(lines, tables))
+    names = spark.createDataFrame([(r["dataset"],) for r in found], "dataset string")
+    if not frames:
+        return names.withColumn("rows", F.lit(0).cast("bigint"))
+    result = reduce(DataFrame.unionByName, frames)
+    write_dec(result, out)
+    # records are counted before they become text, where one may take several lines
+    return names.join(result.groupBy("dataset").count(), "dataset", "left").select(
+        "dataset", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def bulk_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every sealed sql dataset decrypted to ``<name>.dec`` CSV; records written per dataset."""
+    specs, owners = table(spark, root, "dataset_specs").where(F.col("enc_format") == "sql"), table(spark, root, "owners")
+    run = new_run_dir(spark, "bulk_export")
+    upload(spark, specs, owners, table(spark, root, "csv_lines"), None, f"{run}/sealed")
+    return export_datasets(spark, specs, owners, f"{run}/sealed", f"{run}/out")
+
+
 def download_job(spark: SparkSession, root: str) -> DataFrame:
     """accounts and patients sealed per keyed owner, then decrypted to ``<table>_<owner>.dec`` CSV."""
     run = new_run_dir(spark, "download")
@@ -192,14 +228,11 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sealed_dataframe(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts parsed in session, sealed and unsealed without files of their own, filtered to count > 3."""
+    """Word counts parsed in session, sealed and unsealed there without files, filtered to count > 3."""
     specs = (table(spark, root, "dataset_specs").where((F.col("shape") == "wordcount") & (F.col("enc_format") == "sql"))
              .withColumn("schema_line", F.lit(WORDCOUNT_SCHEMA)))
     checked = checked_records(table(spark, root, "csv_lines"), specs)
     words = checked.where("ok").select("dataset", *typed_columns(parse_schema_line(WORDCOUNT_SCHEMA)))
-    ring = Keyring.generated(spark, ["session"])
-    # sealed into the session's checkpoint space: no plaintext is written, and the
-    # opened rows no longer depend on the parsing plan
-    opened = seal_dataframe(words, ring, "session", new_run_dir(spark, "sealed_dataframe"))
+    opened = SessionTable(words, Keyring.generated(spark, ["session"]), "session").open()
     return opened.where(F.col("count") > 3).select("dataset", "word", "count")
 

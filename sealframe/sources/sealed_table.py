@@ -31,6 +31,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -476,10 +477,38 @@ def open_sealed_table(spark: SparkSession, ring: Keyring, path: str, *, owners:
     return rows.drop(*extra)
 
 
-def seal_dataframe(df: DataFrame, ring: Keyring, owner: str, path: str, **kw) -> DataFrame:
-    """Seal an in-session DataFrame and hand back the opened, verified table."""
-    write_sealed(df, ring, path, owner=owner, **kw)
-    return open_sealed_table(df.sparkSession, ring, path)
+class SessionTable:
+    """Rows sealed within the session: encrypted blocks in executors' memory and a manifest on the driver, no files.
+
+    Blocks that memory cannot hold go to Spark's own scratch space, encrypted as they are; those of a lost
+    executor are made again from the input.
+    """
+
+    def __init__(self, df: DataFrame, ring: Keyring, owner: str, block_bytes: int = BLOCK_BYTES):
+        ring.require([owner])
+        self.ring, self.schema, safe = ring, df.schema, [f"c{i}" for i in range(len(df.columns))]
+        tagged = df.select(*[F.col(f"`{c}`").alias(s) for c, s in zip(df.columns, safe)], F.lit(owner).alias(OWNER))
+        packed = ring.attach(tagged.mapInArrow(_packer(safe, df.columns, block_bytes), BLOCK_SCHEMA), OWNER)
+        packed = packed.withColumn(WRITE, F.lit(new_write()))
+        self.blocks = packed.select(WRITE, OWNER, "block_id", "n_rows", seal(F.col("payload"), F.col("_key"), block_aad())
+                                    .alias("ct")).persist(StorageLevel.MEMORY_AND_DISK)
+        self.manifest = self._counts()
+
+    def _counts(self) -> dict[int, tuple[int, int]]:
+        parts = self.blocks.groupBy(F.shiftright("block_id", 32)).agg(F.count_distinct("block_id"), F.sum("n_rows")).collect()
+        return {part: (blocks, rows) for part, blocks, rows in parts}
+
+    def open(self) -> DataFrame:
+        """The rows again, after comparing the blocks with the manifest."""
+        if self._counts() != self.manifest:
+            raise TamperError("sealed blocks of the session do not match their manifest")
+        payload = open_sealed(F.col("ct"), F.col("_key"), block_aad()).alias("payload")
+        return self.ring.attach(self.blocks, OWNER).select(OWNER, "block_id", "n_rows", payload).mapInArrow(
+            _unpacker("", None, False, False), self.schema)
+
+    def release(self) -> None:
+        """Free the memory; opened rows that are still needed are then sealed anew from the input."""
+        self.blocks.unpersist()
 
 
 def sealed_step(df: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
 from sealframe.operators.importance import LinearModelError
-from sealframe.operators.model_store import check_names, load_booster, save_booster
+from sealframe.operators.feature_names import check_names
+from sealframe.operators.model_store import load_booster, save_booster
 from sealframe.operators.numbering import number_lines
 from sealframe.operators.scoring import Node, TreeArrays, with_margin
 from sealframe.operators.training import BoostParams, fit, train

@@ -1,5 +1,6 @@
 """Sealed tables: round trips, keys, padding, order, and tamper detection."""
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -9,7 +10,7 @@ from sealframe.functions.keyring import Keyring
 from sealframe.sources import sealed_table
 from sealframe.sources.block_stats import compared
 from sealframe.sources.sealed_table import OWNER, TamperError, open_sealed_table, rekey, write_sealed
-from sealframe.workspace import new_run_dir
+from sealframe.workspace import checkpoint_root, local_path, new_run_dir
 
 ROWS = [
     (1, "Ann", None, 30, 1.5, dt.date(1961, 1, 1), False),
@@ -188,3 +189,18 @@ def test_filters_leave_other_blocks_sealed(spark):
         held = sealed_table.matching_blocks(spark, ring, path, headers, filters).groupBy("held").count().collect()
         counts = {r.held: r["count"] for r in held}
         assert counts.get(True, 0) <= most < sum(counts.values()), filters
+
+
+def test_sealing_in_session_leaves_no_files(spark, monkeypatch):
+    rows = spark.createDataFrame(ROWS * 20, SCHEMA).repartition(3)
+    monkeypatch.setattr(sealed_table, "new_run_dir", lambda *_: 1 / 0)
+    root = local_path(checkpoint_root(spark))
+    before = {os.path.join(d, f) for d, _, names in os.walk(os.path.dirname(root)) for f in names}
+    kept = sealed_table.SessionTable(rows, ring_of(spark, "me"), "me", block_bytes=1024)
+    assert sorted(map(str, kept.open().collect())) == sorted(map(str, rows.collect()))
+    assert {os.path.join(d, f) for d, _, names in os.walk(os.path.dirname(root)) for f in names} == before
+    assert "ct" in kept.blocks.columns and "payload" not in kept.blocks.columns
+    kept.manifest[0] = (99, 1)
+    with pytest.raises(TamperError):
+        kept.open()
+    kept.release()
