@@ -70,5 +70,5 @@ def import_sequencefiles(spark: SparkSession, path: str, dst: str, owner: str) -
                            T.StructField("ct", T.BinaryType())])
     blocks = spark.createDataFrame(rdd.map(_parse), schema).withColumn(OWNER, F.lit(owner))
     # SequenceFiles may hold blocks in any order, a sealed table's files hold them in rising order
-    blocks.sortWithinPartitions("block_id").write.mode("overwrite").partitionBy(WRITE, OWNER).parquet(f"{dst}/data")
+    blocks.sortWithinPartitions(WRITE, OWNER, "block_id").write.mode("overwrite").partitionBy(WRITE, OWNER).parquet(f"{dst}/data")
     spark.read.parquet(f"{path}/_manifest").write.mode("overwrite").parquet(f"{dst}/_manifest")
