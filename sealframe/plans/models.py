@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sealframe.functions.crypto import seal
 from sealframe.functions.keyring import Keyring
 from sealframe.operators import explain
+from sealframe.operators.evaluation import evaluate
 from sealframe.operators.feature_names import check_data
 from sealframe.operators.importance import importance, refuse_linear, split_value_histogram as _histogram
 from sealframe.operators.numbering import running_totals
@@ -333,6 +334,12 @@ def sealed_predictions(spark: SparkSession, root: str) -> DataFrame:
     return _sealed_scores(spark, root, "sealed_predictions")
 
 
+def evaluate_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored model ranks and predicts each owner's lines, and all lines together (owner null)."""
+    model, rows = _scored(spark, root)
+    return evaluate(with_margin(rows.select("owner", "label", "features"), model, "margin"), "owner")
+
+
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Every tree model saved sealed with parameters and names, reloaded, and scored against the original."""
     from sealframe.operators.model_store import compare_scores, load_models, model_meta, save_models
