@@ -3,7 +3,7 @@ import pytest
 
 from sealframe.functions.keyring import Keyring
 from sealframe.operators.numbering import number_lines, running_totals
-from sealframe.sources.libsvm import libsvm_rows
+from sealframe.sources.libsvm import libsvm_matrix, libsvm_rows
 from sealframe.sources.sealed_lines import open_lines, seal_lines
 from sealframe.workspace import new_run_dir
 
@@ -59,3 +59,12 @@ def test_libsvm_rejects_bad_tokens_and_keeps_last_repeat(spark):
     assert got[6] == (True, 1.0, {4: 2.0})
     assert got[8] == (True, 0.0, {})
     assert len(got) == 8  # the blank line is not numbered
+
+
+def test_libsvm_lines_are_parsed_once(spark, capsys):
+    df = spark.createDataFrame([("o", "f", 1, "1 2:3 4:5"), ("o", "f", 2, "0 4:1 2:2 4:3"), ("o", "f", 3, "0 4294967296:1")],
+                               "owner string, file_name string, line_no bigint, line string")
+    matrix = libsvm_matrix(df)
+    matrix.explain()
+    assert capsys.readouterr().out.count("split(") == 1  # a filter on accepted lines must not parse them again
+    assert {r.row_no: (r.label, r.features) for r in matrix.collect()} == {1: (1.0, {2: 3.0, 4: 5.0}), 2: (0.0, {2: 2.0, 4: 3.0})}
