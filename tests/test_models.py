@@ -4,11 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sealframe.functions.keyring import Keyring
-from sealframe.operators import explain
+from sealframe.operators import explain, training
 from sealframe.operators.linear import fit_linear
 from sealframe.operators.model_store import load_models, save_models
 from sealframe.operators.scoring import leaves_column, margin_column, model_from_rows
@@ -301,3 +302,27 @@ def test_training_depends_on_neither_the_size_of_indices_nor_other_groups(spark)
     assert shape(grouped["o"]) == shape(near) and grouped["o"].losses == pytest.approx(near.losses)
     assert shape(grouped["other"]) != shape(near)
     assert all(n.leaf == 0 for t in grouped["absent"].trees for n in t.nodes.values())
+
+
+def test_task_hands_on_each_histogram_cell_once(monkeypatch):
+    edges = {3: np.array([0, 1, 2], np.float32), 8: np.array([0, 5], np.float32)}
+    layout = training.Layout(edges)
+    tree = training.BTree({0: training.BNode(0, 0)}).arrays(layout)
+    batch = pa.RecordBatch.from_pydict({"group": ["a", "b", "a"], "y": [1.0, 0.0, 0.0], "fidx": [[0, 1], [0], [0]], "fbin": [[2, 1], [1], [2]]},
+                                       schema=pa.schema([("group", pa.string()), ("y", pa.float32()), ("fidx", pa.list_(pa.int32())),
+                                                         ("fbin", pa.list_(pa.int16()))]))
+
+    def sums(**options):
+        forests = {g: training.Forest([], [], tree, {0: slot}) for slot, g in enumerate("ab")}
+        found = training._hist_fn(forests, layout, 0.0, with_loss=True, **options)(iter([batch, batch]))
+        return [tuple(r.values()) for b in found for r in b.to_pylist()]
+
+    monkeypatch.setattr(training, "HELD_CELLS", 1)
+    once = sums()
+    assert len({r[:3] for r in once}) == len(once)
+    assert {r for r in once if r[1] >= 0} == {(0, 0, 0, 0.0, 0.0), (0, 0, 2, 0.0, 1.0), (0, 1, 0, 0.0, 0.0), (0, 1, 1, -1.0, 0.5),
+                                              (1, 0, 0, 0.0, 0.0), (1, 0, 1, 1.0, 0.5)}
+    assert sums(with_cells=False) == [r for r in once if r[1] < 0]
+    monkeypatch.setattr(training, "DENSE_SUMS", 0)
+    monkeypatch.setattr(training, "HELD_CELLS", 1 << 20)
+    assert sums() == once
