@@ -3,7 +3,7 @@ import pytest
 
 from sealframe.functions.keyring import Keyring
 from sealframe.operators.numbering import number_lines, running_totals
-from sealframe.sources.libsvm import libsvm_matrix, libsvm_rows
+from sealframe.sources.libsvm import libsvm_matrix, libsvm_rows, parse_libsvm
 from sealframe.sources.sealed_lines import open_lines, seal_lines
 from sealframe.workspace import new_run_dir
 
@@ -68,3 +68,15 @@ def test_libsvm_lines_are_parsed_once(spark, capsys):
     matrix.explain()
     assert capsys.readouterr().out.count("split(") == 1  # a filter on accepted lines must not parse them again
     assert {r.row_no: (r.label, r.features) for r in matrix.collect()} == {1: (1.0, {2: 3.0, 4: 5.0}), 2: (0.0, {2: 2.0, 4: 3.0})}
+
+
+def test_libsvm_numbers_are_converted_many_at_a_time(spark, capsys):
+    texts = ["1 3:.5 1:2e1 3:+7\r", "0 007:1.", "1 2:1e99", "-1 2:1e-99", "0 2147483648:1", None, "1 99999999999999999999:1"]
+    df = spark.createDataFrame([(n, texts[n % len(texts)]) for n in range(2500)], "n int, line string").coalesce(1)
+    parsed = parse_libsvm(df)
+    parsed.explain()
+    assert "lambda" not in capsys.readouterr().out  # no step that is taken number by number
+    want = [(True, 1.0, [(1, 20.0), (3, 7.0)]), (True, 0.0, [(7, 1.0)]), (False, None, None), (True, -1.0, [(2, 0.0)]),
+            *[(False, None, None)] * 3]
+    got = {r.n: (r.ok, r.label, r.features and list(r.features.items())) for r in parsed.collect()}
+    assert got == {n: want[n % len(texts)] for n in range(2500)}
