@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -143,6 +142,23 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return near.select(*AT).distinct()
 
 
+def _without_repeats(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    """Texts with only their blank lines and those of the given numbers, and how many lines went.
+
+    Few texts are Python strings at a time, so a batch takes little more memory than its input and output.
+    """
+    done = []
+    for part in slices([pa.RecordBatch.from_arrays([texts, numbers], names=["text", "kept"])]):
+        left, removed = [], []
+        for text, kept in zip(*(c.to_pylist() for c in part.columns)):
+            split, stay = [] if text is None else text.split("\n"), set(kept or ())
+            lines = [line for n, line in enumerate(split) if n in stay or not line.strip()]
+            left.append(None if text is None else "\n".join(lines))
+            removed.append(len(split) - len(lines))
+        done.append(pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"]))
+    return pa.chunked_array(done, pa.struct({"text": pa.string(), "removed": pa.int32()})).combine_chunks()
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later repeats of lines cut out of the text, plus ``lines_removed``.
 
@@ -161,19 +177,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     kept = (lines.select(*AT).join(near, AT, "left_anti").groupBy("_id", "_hash")
             .agg(F.collect_list("line").alias("_kept")))
 
-    @F.pandas_udf("text string, removed int")
-    def keep(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, kept_lines in zip(texts, numbers):
-            if not isinstance(text, str):
-                out.append((None, 0))
-                continue
-            stay = set() if kept_lines is None else set(kept_lines.tolist())
-            split = text.split("\n")
-            left = [line for n, line in enumerate(split) if n in stay or not line.strip()]
-            out.append(("\n".join(left), len(split) - len(left)))
-        return pd.DataFrame(out, columns=["text", "removed"])
-
+    keep = F.arrow_udf(_without_repeats, "text string, removed int")
     # whole rows travel as one column, so that their names clash with none of the helper columns
     named = docs.select(F.struct("*").alias("_row"), *doc_key(id_col, text_col))
     joined = named.join(kept, ["_id", "_hash"], "left")

@@ -2,9 +2,11 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import xxhash
 
 from sealframe.llm import line_dedup, simhash
+from sealframe.llm.common import slices
 from sealframe.llm.components import components
 
 
@@ -164,3 +166,13 @@ def test_components_of_chains_stars_and_cycles(spark):
     random.Random(1).shuffle(links)
     got = {r.node: r.component for r in components(spark.createDataFrame(links + links[:9], "a bigint, b bigint")).collect()}
     assert got == {n: 100 for n in range(100, 161)} | {n: 5 for n in range(5, 40)} | {n: 200 for n in (200, 201, 202)}
+
+
+def test_texts_without_repeats_are_built_a_few_at_a_time(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(line_dedup, "slices", lambda batches: (sizes.append(b.num_rows) or b for b in slices(batches)))
+    texts = pa.array(["a\n\nb\nc", None, "", "a"] * 500)
+    numbers = pa.array([[0, 3], None, None, None] * 500, pa.list_(pa.int32()))
+    found = line_dedup._without_repeats(texts, numbers).to_pylist()
+    assert [(f["text"], f["removed"]) for f in found] == [("a\n\nc", 1), (None, 0), ("", 0), ("", 1)] * 500
+    assert max(sizes) < len(texts)
