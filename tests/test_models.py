@@ -302,6 +302,8 @@ def test_training_depends_on_neither_the_size_of_indices_nor_other_groups(spark)
     assert shape(grouped["o"]) == shape(near) and grouped["o"].losses == pytest.approx(near.losses)
     assert shape(grouped["other"]) != shape(near)
     assert all(n.leaf == 0 for t in grouped["absent"].trees for n in t.nodes.values())
+    left_out = train_groups(binned, edges, p, {"o": None, "other": None}, others=True)
+    assert shape(left_out["other"]) == shape(grouped["o"]) and shape(left_out["o"]) == shape(grouped["other"])
 
 
 def test_task_hands_on_each_histogram_cell_once(monkeypatch):
@@ -326,3 +328,24 @@ def test_task_hands_on_each_histogram_cell_once(monkeypatch):
     monkeypatch.setattr(training, "DENSE_SUMS", 0)
     monkeypatch.setattr(training, "HELD_CELLS", 1 << 20)
     assert sums() == once
+
+
+def test_rows_are_read_once_for_each_level_of_a_tree(spark, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+    samples, labels = _toy()
+    _, edges, binned = fit(spark, matrix(spark, samples, labels), BoostParams(rounds=1, max_depth=2))
+    made = training._hist_fn
+
+    def counted(*args, **options):
+        fn = made(*args, **options)
+
+        def run(batches):
+            for batch in batches:
+                passes.add(batch.num_rows)
+                yield from fn(iter([batch]))
+        return run
+
+    monkeypatch.setattr(training, "_hist_fn", counted)
+    layout = training.Layout(edges)
+    training.grow_trees(binned, {None: training.Forest([], [])}, edges, layout, BoostParams(max_depth=2))
+    assert passes.value == 3 * len(samples)
