@@ -25,6 +25,9 @@ import pyarrow as pa
 
 from sealframe.operators.scoring import TreeArrays, dense_batch, map_column_arrays
 
+TABLE_FEATURES = 10
+
+
 def _leaf_paths(t: TreeArrays, X: np.ndarray) -> Iterator[tuple[float, list[int], np.ndarray, np.ndarray, np.ndarray]]:
     """Per leaf: its value, the features on its path, their shares of cover, and who follows them.
 
@@ -38,7 +41,15 @@ def _leaf_paths(t: TreeArrays, X: np.ndarray) -> Iterator[tuple[float, list[int]
         i, shares, follows = stack.pop()
         if t.leaf[i]:
             feats = sorted(shares)
-            held = np.array([follows[f] for f in feats]).reshape(len(feats), X.shape[0])
+            held = np.array([follows[f] for f in feats], bool).reshape(len(feats), X.shape[0])
+            if len(feats) <= TABLE_FEATURES:  # few enough patterns to have a place each, so nothing is sorted
+                code = np.zeros(X.shape[0], np.int16)
+                for bit, own in enumerate(held):
+                    code |= own.astype(np.int16) << np.int16(bit)
+                there = np.bincount(code, minlength=1 << len(feats)) > 0
+                patterns = np.flatnonzero(there) >> np.arange(len(feats))[:, None] & 1
+                yield t.value[i], feats, np.array([shares[f] for f in feats]), patterns.astype(float), (np.cumsum(there) - 1)[code]
+                continue
             packed = np.ascontiguousarray(np.packbits(held, axis=0).T)
             keys = packed.view(f"V{packed.shape[1]}").ravel() if feats else np.zeros(X.shape[0], "i1")
             _, first, pattern = np.unique(keys, return_index=True, return_inverse=True)
@@ -122,7 +133,7 @@ def approx_tree(t: TreeArrays, X: np.ndarray, phi: np.ndarray) -> None:
     for _ in range(t.depth):
         nxt = t.step(X, node)
         moved = ~t.leaf[node]
-        np.add.at(phi, (rows[moved], t.feat[node][moved]), t.mean[nxt][moved] - t.mean[node][moved])
+        phi[rows[moved], t.feat[node][moved]] += t.mean[nxt][moved] - t.mean[node][moved]
         node = nxt
 
 
@@ -138,11 +149,12 @@ def contribs_fn(trees: list, weights: list[float], num_feature: int, method: str
     def run(batches):
         arrays = [TreeArrays(t) for t in trees]
         for b, X in _batches(batches, num_feature):
-            phi = np.zeros((X.shape[0], num_feature + 1))
+            phi = np.zeros((X.shape[0], num_feature + 1), order="F")
             for t, w in zip(arrays, weights):
                 part = np.zeros_like(phi)
                 (approx_tree if method == "approx" else shap_tree)(t, X, part)
-                phi += w * part
+                for column in (*t.features, num_feature):  # a tree touches few of the columns
+                    phi[:, column] += w * part[:, column]
             flat = pa.array(phi.astype(np.float32).ravel())
             offs = pa.array(np.arange(0, phi.size + 1, num_feature + 1, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
